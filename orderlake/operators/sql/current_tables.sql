@@ -41,9 +41,10 @@ clean_items AS (
         received_at
     FROM item_numbers
 ),
-clean_products AS (
+named_products AS (
     SELECT
         product_id,
+        product_name AS raw_product_name,
         array_to_string(list_transform(
             regexp_extract_all(
                 regexp_replace(coalesce(product_name, ''), '\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'),
@@ -54,6 +55,9 @@ clean_products AS (
         try_cast(try_cast(regexp_replace(cost_price, '\A[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g') AS DECIMAL(38,10)) AS DECIMAL(12,2)) AS cost_price
     FROM products
 ),
+clean_products AS (
+    SELECT product_id, product_name, category, subcategory, cost_price FROM named_products
+),
 clean_customers AS (
     SELECT
         customer_id,

@@ -248,3 +248,4 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
         t.clean_orders, t.clean_items, t.customers, t.raw.products
     )
     return validation.quarantine_rows(tagged_orders, tagged_items)
+
