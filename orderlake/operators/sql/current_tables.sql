@@ -1,7 +1,7 @@
 -- Cleaned and current shop tables over the raw views customers, products,
 -- shop_orders and order_items, written plainly for DuckDB. Every statement in
 -- this folder is appended to this WITH list.
-WITH
+WITH RECURSIVE
 parsed_orders AS (
     SELECT
         *,

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import (
+    approx,
     cleaning,
     current,
     customers,
+    graph,
+    models,
     products,
     reports,
     revenue,
@@ -249,3 +252,44 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
     return validation.quarantine_rows(tagged_orders, tagged_items)
 
+
+
+def approx_monthly_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monthly_unique_customers(shop_tables(spark, folder).orders)
+
+
+def approx_line_revenue_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return approx.approx_line_revenue_percentiles(t.items, t.products)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(shop_tables(spark, folder).items)
+
+
+def approx_ltv_quartile_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return approx.approx_ltv_quartile_bounds(t.orders, t.items)
+
+
+def approx_frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_frequently_bought_together(shop_tables(spark, folder).items)
+
+
+def co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.co_purchase_components(shop_tables(spark, folder).items)
+
+
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return models.churn_risk_scores(t.orders, t.items, t.customers)
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return models.customer_rfm_segments(t.orders, t.items)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return models.revenue_forecast(t.orders, t.items, t.products)
