@@ -293,3 +293,8 @@ def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = shop_tables(spark, folder)
     return models.revenue_forecast(t.orders, t.items, t.products)
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return customers.customer_360(t.customers, t.orders, t.items, t.products)
