@@ -20,34 +20,37 @@ ORDER_DATE_LAYOUTS = (
     "dd-MM-yyyy",
 )
 
+# Per layout: the whole-text pattern, and the 1-based character positions of
+# year, month, day, hour, minute and second (None for a date alone).
 _LAYOUT_PATTERNS = {
     "yyyy-MM-dd HH:mm:ss": (
-        r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z",
-        (1, 2, 3, 4, 5, 6),
+        r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z",
+        ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)),
     ),
-    "yyyy-MM-dd": (r"\A(\d{4})-(\d{2})-(\d{2})\z", (1, 2, 3, None, None, None)),
+    "yyyy-MM-dd": (r"\A\d{4}-\d{2}-\d{2}\z", ((1, 4), (6, 2), (9, 2), None, None, None)),
     "dd-MM-yyyy HH:mm:ss": (
-        r"\A(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})\z",
-        (3, 2, 1, 4, 5, 6),
+        r"\A\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\z",
+        ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2)),
     ),
-    "dd-MM-yyyy": (r"\A(\d{2})-(\d{2})-(\d{4})\z", (3, 2, 1, None, None, None)),
+    "dd-MM-yyyy": (r"\A\d{2}-\d{2}-\d{4}\z", ((7, 4), (4, 2), (1, 2), None, None, None)),
 }
 
 
 def _timestamp_from_layout(text: Column, layout: str) -> Column:
-    pattern, groups = _LAYOUT_PATTERNS[layout]
+    """One anchored match decides the layout; the parts are then read at fixed
+    positions, so a row costs one regular expression per layout tried."""
+    pattern, positions = _LAYOUT_PATTERNS[layout]
 
-    def part(i: int | None) -> Column:
-        if i is None:
+    def part(pos) -> Column:
+        if pos is None:
             return F.lit(0)
-        return F.regexp_extract(text, pattern, i).cast("int")
+        return F.substring(text, pos[0], pos[1]).cast("int")
 
-    year, month, day, hour, minute, second = (part(g) for g in groups)
+    year, month, day, hour, minute, second = (part(p) for p in positions)
     built = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     # make_timestamp rolls second 60 into the next minute; a strict reader
     # rejects it, as it rejects year 0.
-    ok = text.rlike(pattern) & (second < 60) & (year >= 1)
-    return F.when(ok, built)
+    return F.when(text.rlike(pattern), F.when((second < 60) & (year >= 1), built))
 
 
 def parse_order_timestamp(col: Column, layouts=ORDER_DATE_LAYOUTS) -> Column:

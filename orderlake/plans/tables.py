@@ -39,17 +39,22 @@ class ShopTables:
     def customers(self) -> DataFrame:
         return cleaning.clean_customers(self.raw.customers)
 
+    # The current tables hash-partition the raw rows by id before cleaning:
+    # the de-duplication then needs no further exchange, and the per-row
+    # parsing runs spread over the shuffle partitions even when the raw
+    # table arrives in a few large files.
+
     @cached_property
     def orders(self) -> DataFrame:
-        return current.current_orders(self.clean_orders)
+        return current.current_orders(cleaning.clean_orders(self.raw.shop_orders.repartition("order_id")))
 
     @cached_property
     def items(self) -> DataFrame:
-        return current.current_order_items(self.clean_items)
+        return current.current_order_items(cleaning.clean_order_items(self.raw.order_items.repartition("item_id")))
 
     @cached_property
     def products(self) -> DataFrame:
-        return current.current_products(self.clean_products)
+        return current.current_products(cleaning.clean_products(self.raw.products.repartition("product_id")))
 
 
 def shop_tables(spark: SparkSession, folder: str) -> ShopTables:

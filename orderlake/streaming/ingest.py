@@ -50,7 +50,9 @@ def append_new_versions(batch: DataFrame, sink: str, keys: list[str]) -> None:
         days = rows.select(DAY).distinct()
         stored = spark.read.parquet(sink).join(days, DAY, "left_semi").select(*keys, DAY)
         rows = rows.join(stored, [*keys, DAY], "left_anti")
-    rows.write.mode("append").partitionBy(DAY).parquet(sink)
+    # Rebalance by landing day: adaptive execution merges small day groups
+    # and splits large ones, so each day gets few, well-sized files.
+    rows.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(sink)
 
 
 def read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
