@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import line_revenue_expr
 from orderlake.operators.customers import customer_revenue
 from orderlake.operators.lines import month_text
-from orderlake.operators.products import order_products
+from orderlake.operators.products import top_pairs
 
 
 def approx_monthly_unique_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -96,39 +96,9 @@ def approx_top_products(items: DataFrame, k: int = 20, capacity: int = 2000) ->
 
 
 def approx_frequently_bought_together(items: DataFrame, n: int = 50, seed_products: int = 200) -> DataFrame:
-    """Most frequent product pairs without materialising every pair.
-
-    A pair's count is at most the order count of either product. Pairs among
-    the ``seed_products`` most ordered products give a floor for the n-th
-    count; only products ordered at least that often can be in the answer,
-    so pairs are enumerated only among those. Orders holding only rare
-    products, however large, produce no pairs.
-    """
-    op = order_products(items)
-    per_product = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
-
-    def pairs_among(candidates: DataFrame) -> DataFrame:
-        kept = op.join(candidates.select("product_id"), "product_id", "left_semi")
-        a = kept.select("order_id", F.col("product_id").alias("product_a"))
-        b = kept.select("order_id", F.col("product_id").alias("product_b"))
-        return (
-            a.join(b, "order_id")
-            .where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).alias("orders"))
-        )
-
-    seeds = per_product.orderBy(F.col("n_orders").desc(), "product_id").limit(seed_products)
-    floor = (
-        pairs_among(seeds)
-        .orderBy(F.col("orders").desc())
-        .limit(n)
-        .agg(F.when(F.count(F.lit(1)) >= n, F.min("orders")).otherwise(F.lit(1)).alias("_floor"))
-    )
-    candidates = per_product.crossJoin(F.broadcast(floor)).where(F.col("n_orders") >= F.col("_floor"))
-    return (
-        pairs_among(candidates)
-        .orderBy(F.col("orders").desc(), "product_a", "product_b")
-        .limit(n)
-        .select("product_a", "product_b", F.col("orders").cast("double").alias("approx_orders"))
+    """Most frequent product pairs without materialising every pair: the
+    pruned pair count of ``top_pairs``, whose answer is in fact exact."""
+    return top_pairs(items, n, seed_products=seed_products).select(
+        F.col("a").alias("product_a"), F.col("b").alias("product_b"),
+        F.col("orders").cast("double").alias("approx_orders"),
     )

@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 def co_purchase_components(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Products linked by at least ``min_orders`` shared orders, grouped into
     connected components labelled by their smallest product id."""
-    links = pair_counts(items).where(F.col("orders") >= min_orders).select(
+    links = pair_counts(items, min_orders).select(
         F.col("a").alias("src"), F.col("b").alias("dst")
     )
     comps = connected_components(links)

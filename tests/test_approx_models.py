@@ -6,6 +6,7 @@ import math
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -88,10 +89,11 @@ def test_small_summary_keeps_its_bound(spark, data_root):
         assert 0 <= exact[r.product_id] - r.approx_units <= total / 51 + 1e-9 * partitions
 
 
-def test_pruned_pairs_equal_exact_top(spark, data_root):
+@pytest.mark.parametrize("seeds", [2, 20, 1000])
+def test_pruned_pairs_equal_exact_top(spark, data_root, seeds):
     t = _tables(spark, data_root)
     exact = pair_counts(t.items).orderBy(F.col("orders").desc(), "a", "b").limit(50).collect()
-    got = approx.approx_frequently_bought_together(t.items, 50, seed_products=20).collect()
+    got = approx.approx_frequently_bought_together(t.items, 50, seed_products=seeds).collect()
     assert [(r.product_a, r.product_b, r.approx_orders) for r in got] == [(r.a, r.b, float(r.orders)) for r in exact]
 
 
