@@ -298,3 +298,13 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     t = shop_tables(spark, folder)
     return customers.customer_360(t.customers, t.orders, t.items, t.products)
+
+
+def discount_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return products.discount_summary_by_category(t.orders, t.items, t.products)
+
+
+def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return reports.weekday_revenue_profile(t.orders, t.items)

@@ -61,6 +61,8 @@ def analyses() -> dict:
         "category_transition_matrix": lambda s: customers.category_transition_matrix(s.orders, s.items, s.products),
         "daily_revenue": lambda s: reports.daily_revenue(s.orders, s.items),
         "customer_360": lambda s: customers.customer_360(s.customers, s.orders, s.items, s.products),
+        "discount_summary_by_category": lambda s: products.discount_summary_by_category(s.orders, s.items, s.products),
+        "weekday_revenue_profile": lambda s: reports.weekday_revenue_profile(s.orders, s.items),
     }
 
 
