@@ -10,27 +10,14 @@ lineage: the cleaning and de-duplication run once, not once per analysis.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import customers, products, reports, revenue, validation
 from orderlake.plans.jobs import run_cleaning
-from orderlake.plans.tables import shop_tables
+from orderlake.plans.tables import SNAPSHOT_TABLES, published_tables, shop_tables
 from orderlake.session import new_run_id, work_dir
 from orderlake.sources import publish
 
-SNAPSHOT_TABLES = ("orders", "items", "products", "customers")
-
-
-@dataclass
-class Snapshot:
-    orders: DataFrame
-    items: DataFrame
-    products: DataFrame
-    customers: DataFrame
-
-
 def analyses() -> dict:
     """Every analysis of the nightly run, as a function of the snapshot."""
     return {
@@ -100,7 +87,7 @@ def nightly_refresh(spark: SparkSession, folder: str, output: str | None = None)
     for name in SNAPSHOT_TABLES:
         record("publish", name, os.path.join(published, version, name))
 
-    snap = Snapshot(*[publish.read_published(spark, published, n) for n in SNAPSHOT_TABLES])
+    snap = published_tables(spark, published)
     for name, build in analyses().items():
         path = os.path.join(root, "analyses", name)
         build(snap).write.mode("overwrite").parquet(path)

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import cleaning, current
+from orderlake.sources.publish import read_published
 from orderlake.sources.raw import RawTables, load_raw_tables
 
 
@@ -60,3 +61,22 @@ class ShopTables:
 def shop_tables(spark: SparkSession, folder: str) -> ShopTables:
     """The shop tables stored as Parquet in ``folder``."""
     return ShopTables(load_raw_tables(spark, folder))
+
+
+@dataclass
+class PublishedTables:
+    """Current tables read from a committed snapshot (see ``plans.nightly``):
+    analyses over it skip cleaning and de-duplication entirely."""
+
+    orders: DataFrame
+    items: DataFrame
+    products: DataFrame
+    customers: DataFrame
+
+
+SNAPSHOT_TABLES = ("orders", "items", "products", "customers")
+
+
+def published_tables(spark: SparkSession, root: str) -> PublishedTables:
+    """The newest committed snapshot under ``root``."""
+    return PublishedTables(*[read_published(spark, root, name) for name in SNAPSHOT_TABLES])

@@ -19,10 +19,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((v is None, str(type(v).__name__) if v is not None else "", v if v is not None else 0) for v in row)
-
-
 def normalize_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
