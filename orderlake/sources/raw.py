@@ -27,11 +27,14 @@ def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return _bind(spark.read.parquet(path), table)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, missing_tokens: tuple[str, ...] = ()) -> DataFrame:
     """A raw table from headered UTF-8 CSV, every field kept as text.
 
-    Padding is kept, doubled quotes are unescaped and quoted fields may span
-    lines; the header names bind the columns.
+    Padding is kept, doubled quotes are unescaped, quoted fields may span
+    lines and CRLF line ends are accepted; the header names bind the columns,
+    in any order. Fields equal to one of ``missing_tokens`` (for example
+    ``("NA", "N/A", "null")``) are read as null; by default only empty
+    fields are.
     """
     df = (
         spark.read.option("header", True)
@@ -43,7 +46,15 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return _bind(df, table)
+    bound = _bind(df, table)
+    if not missing_tokens:
+        return bound
+    tokens = F.array(*[F.lit(t) for t in missing_tokens])
+    return bound.select(*[
+        F.when(F.array_contains(tokens, F.col(f.name)), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in RAW_SCHEMAS[table].fields
+    ])
 
 
 @dataclass(frozen=True)
