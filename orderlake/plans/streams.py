@@ -57,11 +57,11 @@ def stream_orders_upsert(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(paths["target"]).select(*CLEAN_ORDERS.fieldNames())
 
 
-def _live(spark, folder, name, refresh, output, max_files_per_trigger, keep_current=True, keep_raw=False) -> DataFrame:
+def _live(spark, folder, name, refresh, output, max_files_per_trigger) -> DataFrame:
     tables = live.LiveTables(_root(spark, name, output))
     orders = ingest.read_raw_stream(spark, _source(spark, folder, "shop_orders"), "shop_orders", max_files_per_trigger)
     items = ingest.read_raw_stream(spark, _source(spark, folder, "order_items"), "order_items", max_files_per_trigger)
-    ingest.run_to_end(live.run_live(orders, items, tables, refresh, keep_current, keep_raw))
+    ingest.run_to_end(live.run_live(orders, items, tables, refresh))
     return spark.read.parquet(tables.result)
 
 
@@ -92,34 +92,10 @@ def stream_daily_revenue(spark: SparkSession, folder: str, output: str | None =
     return _live(spark, folder, "stream_daily_revenue", refresh, output, max_files_per_trigger)
 
 
-STREAM_METRICS = (
-    "missing_customer_id",
-    "unparseable_order_date",
-    "invalid_order_references",
-    "negative_quantities",
-    "zero_quantities",
-    "discounts_over_100",
-)
-
-
 def stream_quality_counters(spark: SparkSession, folder: str, output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Live data-quality counters over every raw row, repeats included."""
-    def refresh(s: SparkSession, t: live.LiveTables) -> DataFrame:
-        orders = t.landed(s, "orders")
-        items = t.landed(s, "items")
-        o = cleaning.order_quality_counts(orders)
-        orphans = cleaning.orphan_order_items(items, orders).agg(
-            F.count(F.lit(1)).cast("bigint").alias("invalid_order_references")
-        )
-        i = cleaning.item_anomaly_counts(items).select(
-            F.col("negative_qty").alias("negative_quantities"),
-            F.col("zero_qty").alias("zero_quantities"),
-            F.col("over_discount").alias("discounts_over_100"),
-        )
-        wide = o.crossJoin(orphans).crossJoin(i)
-        pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias("value"))
-                          for m in STREAM_METRICS])
-        return wide.select(F.inline(pairs))
-
-    return _live(spark, folder, "stream_quality_counters", refresh, output, max_files_per_trigger,
-                 keep_current=False, keep_raw=True)
+    root = _root(spark, "stream_quality_counters", output)
+    orders = ingest.read_raw_stream(spark, _source(spark, folder, "shop_orders"), "shop_orders", max_files_per_trigger)
+    items = ingest.read_raw_stream(spark, _source(spark, folder, "order_items"), "order_items", max_files_per_trigger)
+    ingest.run_to_end(live.run_quality_counters(orders, items, root))
+    return spark.read.parquet(os.path.join(root, "result"))

@@ -2,8 +2,7 @@
 
 Both raw streams are read as one stream of envelopes. Each micro-batch
 upserts its orders and lines into the current-version tables (bucketed,
-newer landing wins, idempotent) and lands the raw rows in a per-batch
-partition that a replay overwrites. The result table is then refreshed from
+newer landing wins, idempotent). The result table is then refreshed from
 those tables with the batch operator, so after the streams are read it
 equals the batch result over the whole tables, whatever the batch split and
 however late a row lands.
@@ -48,8 +47,6 @@ class LiveTables:
         self.root = root
         self.orders = os.path.join(root, "current_orders")
         self.items = os.path.join(root, "current_items")
-        self.raw_orders = os.path.join(root, "landed_orders")
-        self.raw_items = os.path.join(root, "landed_items")
         self.result = os.path.join(root, "result")
         self.checkpoint = os.path.join(root, "checkpoint")
         self.staging = os.path.join(root, "staging")
@@ -64,13 +61,6 @@ class LiveTables:
             return spark.createDataFrame([], CLEAN_ORDER_ITEMS)
         return merge.read_target(spark, self.items, CLEAN_ORDER_ITEMS.fieldNames())
 
-    def landed(self, spark: SparkSession, which: str) -> DataFrame:
-        path = self.raw_orders if which == "orders" else self.raw_items
-        schema = RAW_ORDERS if which == "orders" else RAW_ORDER_ITEMS
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(path).select(*[f.name for f in schema.fields])
-
 
 def _upsert(spark, clean: DataFrame, target: str, key: str, fields, latest, staging: str) -> None:
     if clean.isEmpty():
@@ -96,24 +86,18 @@ def run_live(
     items_stream: DataFrame,
     tables: LiveTables,
     refresh: Callable[[SparkSession, LiveTables], DataFrame],
-    keep_current: bool = True,
-    keep_raw: bool = False,
 ) -> StreamingQuery:
     """Start the pipeline; ``refresh`` recomputes the result after each batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             o = batch.where(F.col(KIND) == "order").select("o.*")
             i = batch.where(F.col(KIND) == "item").select("i.*")
-            if keep_raw:
-                _land(o, tables.raw_orders, batch_id)
-                _land(i, tables.raw_items, batch_id)
-            if keep_current:
-                _upsert(spark, cleaning.clean_orders(o), tables.orders, "order_id",
-                        merge.ORDER_FIELDS, current.current_orders, tables.staging)
-                _upsert(spark, cleaning.clean_order_items(i), tables.items, "item_id",
-                        merge.ITEM_FIELDS, current.current_order_items, tables.staging)
+            _upsert(spark, cleaning.clean_orders(o), tables.orders, "order_id",
+                    merge.ORDER_FIELDS, current.current_orders, tables.staging)
+            _upsert(spark, cleaning.clean_order_items(i), tables.items, "item_id",
+                    merge.ITEM_FIELDS, current.current_order_items, tables.staging)
             refresh(spark, tables).write.mode("overwrite").parquet(tables.result)
         finally:
             batch.unpersist()
@@ -125,3 +109,92 @@ def run_live(
         .trigger(availableNow=True)
         .start()
     )
+
+
+ADDITIVE_METRICS = (
+    "missing_customer_id",
+    "unparseable_order_date",
+    "negative_quantities",
+    "zero_quantities",
+    "discounts_over_100",
+)
+COUNTER_ORDER = (
+    "missing_customer_id",
+    "unparseable_order_date",
+    "invalid_order_references",
+    "negative_quantities",
+    "zero_quantities",
+    "discounts_over_100",
+)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def run_quality_counters(orders_stream: DataFrame, items_stream: DataFrame, root: str) -> StreamingQuery:
+    """Live cleaning counters over every raw row, repeats included.
+
+    Each micro-batch stores only its own counts, its distinct order ids and
+    its line counts per referenced order id, each in a partition of its
+    batch id that a replay overwrites. The refresh adds the counts and finds
+    orphan lines among the per-order-id line counts, so it reads compact
+    tables, never the raw rows again. An order landing after its lines
+    clears them on the next refresh.
+    """
+    parts = os.path.join(root, "counter_parts")
+    order_ids = os.path.join(root, "order_ids")
+    item_refs = os.path.join(root, "item_refs")
+    result = os.path.join(root, "result")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            o = batch.where(F.col(KIND) == "order").select("o.*")
+            i = batch.where(F.col(KIND) == "item").select("i.*")
+            oc = cleaning.order_quality_counts(o)
+            ic = cleaning.item_anomaly_counts(i).select(
+                F.col("negative_qty").alias("negative_quantities"),
+                F.col("zero_qty").alias("zero_quantities"),
+                F.col("over_discount").alias("discounts_over_100"),
+            )
+            pairs = F.array(*[
+                F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias("value"))
+                for m in ADDITIVE_METRICS
+            ])
+            _land(oc.crossJoin(ic).select(F.inline(pairs)), parts, batch_id)
+            _land(o.select("order_id").where(F.col("order_id").isNotNull()).distinct(), order_ids, batch_id)
+            _land(i.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")), item_refs, batch_id)
+
+            sums = _read_or_empty(spark, parts, "metric string, value bigint, _batch int").groupBy("metric").agg(
+                F.sum("value").cast("bigint").alias("value")
+            )
+            ids = _read_or_empty(spark, order_ids, "order_id string, _batch int").select("order_id").distinct()
+            refs = _read_or_empty(spark, item_refs, "order_id string, n bigint, _batch int").groupBy("order_id").agg(
+                F.sum("n").alias("n")
+            )
+            orphans = refs.join(ids, "order_id", "left_anti").agg(
+                F.lit("invalid_order_references").alias("metric"),
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("value"),
+            )
+            order = F.array_position(F.array(*[F.lit(m) for m in COUNTER_ORDER]), F.col("metric"))
+            all_metrics = spark.createDataFrame([(m,) for m in COUNTER_ORDER], "metric string")
+            (
+                all_metrics.join(sums.unionByName(orphans), "metric", "left")
+                .select("metric", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"))
+                .orderBy(order)
+                .write.mode("overwrite").parquet(result)
+            )
+        finally:
+            batch.unpersist()
+
+    return (
+        envelope_stream(orders_stream, items_stream)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )

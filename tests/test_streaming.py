@@ -61,3 +61,17 @@ def test_ingest_keeps_each_version_once(spark, data_root, scratch):
     got = streams.stream_ingest_orders(spark, source, os.path.join(scratch, "ingest"), max_files_per_trigger=1)
     t = shop_tables(spark, folder)
     assert not compare_rows(got.collect(), t.clean_orders.distinct().collect())
+
+
+def test_quality_counters_over_batches(spark, data_root, scratch):
+    from orderlake.operators import cleaning
+
+    folder = os.path.join(data_root, "odd")
+    source = os.path.join(scratch, "source")
+    for table in ("shop_orders", "order_items"):
+        _split_copy(spark, folder, source, table, 3, 3)
+    got = {r.metric: r.value for r in streams.stream_quality_counters(
+        spark, source, os.path.join(scratch, "counters"), max_files_per_trigger=1).collect()}
+    t = shop_tables(spark, folder)
+    want = {r.metric: r.value for r in cleaning.quality_report(t.raw).collect()}
+    assert got == {m: want[m] for m in streams.live.COUNTER_ORDER}
