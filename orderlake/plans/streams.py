@@ -7,7 +7,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, reports, revenue
 from orderlake.operators.current import current_products
