@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import customers, products, reports, revenue, validation
+from orderlake.parallel import run_all
 from orderlake.plans.jobs import run_cleaning
 from orderlake.plans.tables import SNAPSHOT_TABLES, published_tables, shop_tables
 from orderlake.session import new_run_id, work_dir
@@ -53,18 +54,22 @@ def analyses() -> dict:
     }
 
 
-def nightly_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, folder: str, output: str | None = None, workers: int = 4) -> DataFrame:
     """Run the whole nightly batch over the raw tables in ``folder``; one
-    summary row per written output: step, name, rows and path."""
+    summary row per written output: step, name, rows and path.
+
+    Independent writes (the checks, then the analyses) are submitted
+    ``workers`` at a time.
+    """
     root = output or work_dir(spark, "nightly_refresh")
     t = shop_tables(spark, folder)
-    summary: list[tuple[str, str, int, str]] = []
+    written: list[tuple[str, str, str]] = []
 
     def record(step: str, name: str, path: str) -> None:
-        summary.append((step, name, spark.read.parquet(path).count(), path))
+        written.append((step, name, path))
 
     cleaning_dir = os.path.join(root, "cleaning")
-    report = run_cleaning(t, cleaning_dir)
+    report = run_cleaning(t, cleaning_dir, workers)
     report_path = os.path.join(cleaning_dir, "quality_report")
     report.write.mode("overwrite").parquet(report_path)
     record("clean", "quality_report", report_path)
@@ -76,21 +81,26 @@ def nightly_refresh(spark: SparkSession, folder: str, output: str | None = None)
             t.clean_orders, t.customers, t.raw.order_items, t.raw.shop_orders, t.raw.products
         ),
     }
-    for name, df in checks.items():
-        path = os.path.join(root, "validation", name)
-        df.write.mode("overwrite").parquet(path)
-        record("validate", name, path)
+    def write(df: DataFrame, path: str):
+        return lambda: df.write.mode("overwrite").parquet(path)
+
+    check_paths = {name: os.path.join(root, "validation", name) for name in checks}
+    run_all([write(df, check_paths[name]) for name, df in checks.items()], workers)
+    for name in checks:
+        record("validate", name, check_paths[name])
 
     published = os.path.join(root, "published")
     frames = {"orders": t.orders, "items": t.items, "products": t.products, "customers": t.customers}
-    version = publish.publish(spark, frames, published, new_run_id())
+    version = publish.publish(spark, frames, published, new_run_id(), workers)
     for name in SNAPSHOT_TABLES:
         record("publish", name, os.path.join(published, version, name))
 
     snap = published_tables(spark, published)
-    for name, build in analyses().items():
-        path = os.path.join(root, "analyses", name)
-        build(snap).write.mode("overwrite").parquet(path)
-        record("analyse", name, path)
+    analysis_paths = {name: os.path.join(root, "analyses", name) for name in analyses()}
+    run_all([write(build(snap), analysis_paths[name]) for name, build in analyses().items()], workers)
+    for name in analyses():
+        record("analyse", name, analysis_paths[name])
 
+    counts = run_all([(lambda p=p: spark.read.parquet(p).count()) for _, _, p in written], workers)
+    summary = [(step, name, n, path) for (step, name, path), n in zip(written, counts)]
     return spark.createDataFrame(summary, "step string, name string, rows bigint, path string")
