@@ -4,7 +4,6 @@ previous tables."""
 import datetime as dt
 import glob
 import os
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -100,3 +99,19 @@ def test_load_typed_round_trip(spark, data_root, scratch):
     files.write_csv(t.customers, os.path.join(scratch, "customers"))
     back = files.load_typed(spark, os.path.join(scratch, "customers"), "customers")
     assert sorted(back.collect(), key=str) == sorted(t.customers.collect(), key=str)
+
+
+def test_quarantine_split_accounts_for_every_row(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    quarantine = jobs.quarantine_bad_rows(spark, folder, scratch)
+    t = shop_tables(spark, folder)
+    for table, key, clean, accepted in (
+        ("shop_orders", "order_id", t.clean_orders, "accepted_orders"),
+        ("order_items", "item_id", t.clean_items, "accepted_items"),
+    ):
+        kept = spark.read.parquet(os.path.join(scratch, accepted))
+        bad = quarantine.where(F.col("table_name") == table).select(
+            F.col("row_id").alias(key), "received_at").distinct()
+        flagged = clean.join(bad, [key, "received_at"], "left_semi")
+        assert kept.count() + flagged.count() == clean.count()
+        assert kept.join(bad, [key, "received_at"], "left_semi").count() == 0
