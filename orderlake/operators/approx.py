@@ -56,24 +56,33 @@ def approx_ltv_quartile_bounds(orders: DataFrame, items: DataFrame, accuracy: in
 
 
 def _misra_gries(capacity: int):
-    """Per-partition heavy-hitter summary: exact unit sums per product, of
-    which only the ``capacity`` largest survive, each reduced by the next
-    largest sum (so every kept estimate is a lower bound whose error is at
-    most the partition's units / (capacity + 1))."""
+    """Per-partition heavy-hitter summary in bounded memory.
+
+    Arrow batches are summed per product and folded into at most
+    ``2 x capacity`` counters; whenever the counters overflow, every counter
+    is lowered by the (capacity + 1)-th largest value and non-positive ones
+    are dropped. Each kept estimate is a lower bound whose error is at most
+    the partition's units / (capacity + 1).
+    """
+
+    def prune(counts: pd.Series) -> pd.Series:
+        if len(counts) <= capacity:
+            return counts
+        ordered = counts.sort_values(ascending=False)
+        floor = float(ordered.iloc[capacity])
+        kept = ordered.iloc[:capacity] - floor
+        return kept[kept > 0]
 
     def summarize(batches):
-        totals: dict[str, float] = {}
+        counts = pd.Series(dtype="float64")
         for pdf in batches:
-            sums = pdf.groupby("product_id", sort=False)["units"].sum()
-            for key, value in sums.items():
-                totals[key] = totals.get(key, 0.0) + float(value)
-        if not totals:
-            return
-        series = pd.Series(totals).sort_values(ascending=False)
-        floor = float(series.iloc[capacity]) if len(series) > capacity else 0.0
-        kept = series.iloc[:capacity] - floor
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"product_id": kept.index.astype(str), "units": kept.values.astype("float64")})
+            sums = pdf.groupby("product_id", sort=False)["units"].sum().astype("float64")
+            counts = counts.add(sums, fill_value=0.0)
+            if len(counts) > 2 * capacity:
+                counts = prune(counts)
+        counts = prune(counts)
+        if len(counts):
+            yield pd.DataFrame({"product_id": counts.index.astype(str), "units": counts.values.astype("float64")})
 
     return summarize
 

@@ -13,9 +13,10 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     """(vertex, component) where component is the smallest vertex id
     reachable from the vertex; ``edges`` has columns src and dst.
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours. Labels are checkpointed to the shared
-    checkpoint folder every round, so the lineage stays one round deep.
+    Min-label propagation with pointer jumping: each round every vertex takes
+    the smallest label among itself and its neighbours, then the label of its
+    label. Labels are checkpointed to the shared checkpoint folder every
+    round, so the lineage stays one round deep.
     """
     spark = edges.sparkSession
     work_dir(spark, "components")
@@ -27,11 +28,20 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").groupBy(
             F.col("dst").alias("vertex")
         ).agg(F.min("component").alias("offered"))
-        updated = labels.join(offered, "vertex", "left").select(
+        propagated = labels.join(offered, "vertex", "left").select(
             "vertex", F.least(F.col("component"), F.coalesce("offered", "component")).alias("component"),
             (F.col("offered") < F.col("component")).alias("_changed"),
+        )
+        # Pointer jumping: a vertex also takes its label's label, which is in
+        # the same component and no larger, so labels travel long paths in
+        # about log(diameter) rounds.
+        hop = propagated.select(F.col("vertex").alias("component"), F.col("component").alias("_hop"))
+        updated = propagated.join(hop, "component", "left").select(
+            "vertex",
+            F.least(F.col("component"), F.coalesce("_hop", "component")).alias("component"),
+            (F.coalesce(F.col("_changed"), F.lit(False)) | F.coalesce(F.col("_hop") < F.col("component"), F.lit(False))).alias("_changed"),
         ).checkpoint()
-        changed = updated.where(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
+        changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
             return labels

@@ -140,3 +140,10 @@ def test_forecast_has_horizon_per_category(spark, data_root):
     for r in fc:
         per_cat.setdefault(r.category, []).append(r.month)
     assert all(len(v) == 6 for v in per_cat.values())
+
+
+def test_components_on_a_long_chain(spark):
+    n = 200
+    edges = spark.createDataFrame([(f"V{i:04d}", f"V{i + 1:04d}") for i in range(n - 1)], "src string, dst string")
+    comps = graph.connected_components(edges, max_iterations=40).collect()
+    assert len(comps) == n and {r.component for r in comps} == {"V0000"}
