@@ -90,7 +90,14 @@ def nightly_refresh(spark: SparkSession, folder: str, output: str | None = None,
         record("validate", name, check_paths[name])
 
     published = os.path.join(root, "published")
-    frames = {"orders": t.orders, "items": t.items, "products": t.products, "customers": t.customers}
+    # Orders are sorted by order date within each file, so the Parquet
+    # min/max statistics let date-range reports skip row groups.
+    frames = {
+        "orders": t.orders.sortWithinPartitions("order_date"),
+        "items": t.items,
+        "products": t.products,
+        "customers": t.customers,
+    }
     version = publish.publish(spark, frames, published, new_run_id(), workers)
     for name in SNAPSHOT_TABLES:
         record("publish", name, os.path.join(published, version, name))
