@@ -308,3 +308,8 @@ def discount_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = shop_tables(spark, folder)
     return reports.weekday_revenue_profile(t.orders, t.items)
+
+
+def customer_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return customers.customer_type_revenue(t.customers, t.orders, t.items)

@@ -51,6 +51,7 @@ def analyses() -> dict:
         "customer_360": lambda s: customers.customer_360(s.customers, s.orders, s.items, s.products),
         "discount_summary_by_category": lambda s: products.discount_summary_by_category(s.orders, s.items, s.products),
         "weekday_revenue_profile": lambda s: reports.weekday_revenue_profile(s.orders, s.items),
+        "customer_type_revenue": lambda s: customers.customer_type_revenue(s.customers, s.orders, s.items),
     }
 
 
