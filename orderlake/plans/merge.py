@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, current
 from orderlake.session import new_run_id, work_dir
+from orderlake.sources.paths import remove_own_folder
 from orderlake.sources.raw import load_raw_tables
 
 BUCKET = "_bucket"
@@ -79,6 +80,9 @@ def merge_batch(
         spark.read.parquet(staging).select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # The staging folder was made by this call under a fresh name; once the
+    # buckets are swapped in it is no longer needed.
+    remove_own_folder(spark, staging)
 
 
 def _merge_job(spark: SparkSession, folder: str, table: str, cutoff: str, output: str | None) -> DataFrame:
