@@ -75,3 +75,17 @@ def test_quality_counters_over_batches(spark, data_root, scratch):
     t = shop_tables(spark, folder)
     want = {r.metric: r.value for r in cleaning.quality_report(t.raw).collect()}
     assert got == {m: want[m] for m in streams.live.COUNTER_ORDER}
+
+
+def test_item_ingest_quarantines_orphans(spark, data_root, scratch):
+    from orderlake.operators import cleaning
+    from orderlake.testing import compare_rows as same
+
+    folder = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "items")
+    got = streams.stream_ingest_order_items(spark, folder, out)
+    t = shop_tables(spark, folder)
+    assert not same(got.collect(), t.clean_items.distinct().collect())
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("item_id", "received_at").collect()
+    orphans = cleaning.orphan_order_items(t.raw.order_items, t.raw.shop_orders).select("item_id", "received_at").distinct().collect()
+    assert not same(quarantined, orphans)
