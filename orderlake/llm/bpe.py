@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,16 +148,15 @@ class Codec:
         return b"".join(map(self.token.__getitem__, ids)).decode("utf-8", "replace")
 
 
-TEXT_BYTES = 8 << 20  # of the texts encoded together; one longer text is encoded alone
+TOGETHER = 8 << 20  # bytes or ids of the rows handled together; a longer row is handled alone
 
 
-def portions(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about TEXT_BYTES in one of its columns."""
-    values = batch.column(column)
-    size = np.cumsum(np.frombuffer(values.value_lengths().fill_null(0).cast(pa.int64()).buffers()[1], np.int64, len(values)) if pa.types.is_list(values.type) else pa.compute.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
+def portions(batch: pa.RecordBatch, lengths: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch by the length of its rows, for bounded memory."""
+    ends = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     low = 0
     while low < batch.num_rows:
-        high = max(low + 1, int(np.searchsorted(size, (size[low - 1] if low else 0) + TEXT_BYTES, "right")))
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + TOGETHER, "right")))
         yield batch.slice(low, high - low)
         low = high
 
@@ -171,8 +171,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(tokenizer_json)
         for batch in batches:
-            for low in range(0, batch.num_rows, ROWS):
-                part = batch.slice(low, ROWS)
+            for part in portions(batch, pc.binary_length(batch.column(1))):
                 ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
@@ -186,8 +185,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(tokenizer_json)
         for batch in batches:
-            for low in range(0, batch.num_rows, ROWS):
-                part = batch.slice(low, ROWS)
+            for part in portions(batch, pc.list_value_length(batch.column(1))):
                 texts = [codec.decode(ids or ()) for ids in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
