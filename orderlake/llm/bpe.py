@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space next to other white space: only then do pretokens reach over a space.
 SPACE_RUN = re.compile(r" \s|[^\S ] ")
-CACHED = 1_000_000  # pretokens remembered in a task, for bounded memory
+CACHED = 600_000  # pretokens remembered in a task, for bounded memory
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,8 +58,11 @@ class Codec:
         vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.token = {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in self.special}
-        self.token |= {i: t.encode() for t, i in self.special.items()}
+        token = {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in self.special}
+        token |= {i: t.encode() for t, i in self.special.items()}
+        spelled = [token.get(i, b"") for i in range(max(token) + 1)]
+        self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
+        self.starts = np.concatenate([[0], np.cumsum([len(t) for t in spelled])])
         self.of_byte = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         rules = []  # by rank: the two tokens and what they become
         for pair in spec["model"]["merges"]:
@@ -69,10 +72,10 @@ class Codec:
         keys = self.rules[:, 0] << 32 | self.rules[:, 1]
         self.ranks = np.argsort(keys)
         self.keys = np.append(keys[self.ranks], -1)
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.seen: dict[str, bytes] = {}  # ids of pretokens and pieces
 
-    def merge(self, pretokens: list[str]) -> list[tuple[int, ...]]:
-        """Token ids of each pretoken, merged all together by a pair index."""
+    def merge(self, pretokens: list[str]) -> list[bytes]:
+        """Token ids (int32) of each pretoken, merged all together by a pair index."""
         joined = b"".join(p.encode() + b"\0" for p in pretokens)
         data = np.frombuffer(b"\0" + joined, np.uint8)
         ends = np.cumsum([len(p.encode()) + 1 for p in pretokens], dtype=np.int64)
@@ -118,8 +121,8 @@ class Codec:
             fresh = left != merged  # else the pair is the right-hand one of h
             index(np.concatenate([i, h[fresh]]), np.concatenate([np.full(len(i), merged), left[fresh]]), np.concatenate([tokens[k], np.full(int(fresh.sum()), merged)]))
         kept = tokens >= 0
-        ids, cuts = tokens[kept].tolist(), np.cumsum(kept)[ends].tolist()
-        return [tuple(ids[low:high]) for low, high in zip([0, *cuts], cuts)]
+        ids, cuts = tokens[kept].astype(np.int32).tobytes(), (4 * np.cumsum(kept)[ends]).tolist()
+        return [ids[low:high] for low, high in zip([0, *cuts], cuts)]
 
     def pieces(self, text: str) -> list[str]:
         """Parts of a text that are encoded on their own."""
@@ -130,25 +133,39 @@ class Codec:
         first, *rest = text.split(" ")
         return ([first] if first else []) + [" " + x for x in rest]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """A list of token ids for each text."""
         if len(self.seen) > CACHED:
             self.seen.clear()
-        self.seen.update((t, (i,)) for t, i in self.special.items())
-        parts = [self.pieces(t) for t in texts]
-        split = {x: PRETOKENS.findall(x) for x in set(chain.from_iterable(parts)).difference(self.seen)}
-        unseen = list(set(chain.from_iterable(split.values())).difference(self.seen))
         ids_of = self.seen
+        ids_of.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
+        parts = [self.pieces(t) for t in texts]
+        split = {x: PRETOKENS.findall(x) for x in set(chain.from_iterable(parts)).difference(ids_of)}
+        unseen = list(set(chain.from_iterable(split.values())).difference(ids_of))
         ids_of.update(zip(unseen, self.merge(unseen)))
         for x, ps in split.items():
             if len(ps) > 1:
-                ids_of[x] = tuple(chain.from_iterable(map(ids_of.__getitem__, ps)))
-        return [list(chain.from_iterable(map(ids_of.__getitem__, p))) for p in parts]
+                ids_of[x] = b"".join(map(ids_of.__getitem__, ps))
+        rows = [b"".join(map(ids_of.__getitem__, p)) for p in parts]
+        offsets = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.token.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, encoded: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; a null list counts as empty."""
+        ids = encoded.flatten().to_numpy(zero_copy_only=False)
+        lengths = encoded.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        size = self.starts[ids + 1] - self.starts[ids]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        data = self.bytes[np.arange(ends[-1]) + np.repeat(self.starts[ids] - ends[:-1], size)]
+        offsets = ends[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
+        raw = pa.Array.from_buffers(pa.binary(), len(encoded), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        try:
+            return raw.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no encoder made can cut a character in two
+            return pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.string())
 
 
-TOGETHER = 8 << 20  # bytes or ids of the rows handled together; a longer row is handled alone
+TOGETHER = 4 << 20  # bytes or ids of the rows handled together; a longer row is handled alone
 
 
 def portions(batch: pa.RecordBatch, lengths: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -173,7 +190,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         for batch in batches:
             for part in portions(batch, pc.binary_length(batch.column(1))):
                 ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
@@ -186,8 +203,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
         codec = Codec(tokenizer_json)
         for batch in batches:
             for part in portions(batch, pc.list_value_length(batch.column(1))):
-                texts = [codec.decode(ids or ()) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, codec.decode(part.column(1))], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")

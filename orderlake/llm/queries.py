@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, neardup, perplexity, quality
+from orderlake.llm import bpe, decontaminate, neardup, perplexity, private, quality, urls
 from orderlake.llm.store import table
 
 
@@ -64,3 +64,25 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, table(spark, folder, "labels"), ~held_out())
     scored = quality.score(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and list of the personal data in each document."""
+    found = private.find_private(table(spark, folder, "documents"))
+    count = lambda k: F.size(F.filter("base", lambda x: x["kind"] == k)).cast("long")
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(private.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(private.listed(F.col("base")), 256).alias("base_sha256"), private.listed(F.col("spans")).alias("spans"))
+
+
+# A host or its path is allowed or blocked by the longest rule that fits.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+UNWANTED_HOSTS = "casino|pills|bets|ads-"
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the list of unwanted
+    hosts: those of the corpus that advertise gambling, pills or trackers."""
+    pages = table(spark, folder, "pages")
+    host, _ = urls.host_and_path(F.col("url"))
+    listed = pages.select(host.alias("key")).where(F.col("key").rlike(UNWANTED_HOSTS)).distinct()
+    return urls.judge(pages, URL_RULES, listed)
