@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, neardup, perplexity, private, quality, urls
+from orderlake.llm import bpe, decontaminate, licenses, neardup, perplexity, private, quality, urls
 from orderlake.llm.store import table
 
 
@@ -86,3 +86,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     host, _ = urls.host_and_path(F.col("url"))
     listed = pages.select(host.alias("key")).where(F.col("key").rlike(UNWANTED_HOSTS)).distinct()
     return urls.judge(pages, URL_RULES, listed)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each license notice that a document carries."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
