@@ -10,11 +10,12 @@ Two documents are linked when their sets of distinct five-word shingles
 2. Bands of ROWS register values bring similar classes together: at a
    similarity of 0.75 two classes share no band in 1 of 6,000 cases, at 0.8 in
    1 of 300,000.
-3. In each band a few pivots are compared with the other members, never all
-   members with each other. Members that the links found so far already join
-   need no comparison. Bands whose remaining members still lie in different
-   components go on with new pivots, four times as many, until none is left, so
-   every pair of a band is either compared or known to be connected.
+3. In each band one pivot, and then a few more, are compared with the other
+   members. Pivots are the members that meet most others over all bands, as the
+   original of a group of copies does. Members that the links found so far already
+   join need no comparison, and most bands are settled then. In the others all
+   members that lie in different components are compared by their sketches, a
+   block of members with a block at a time; only likely pairs leave the task.
 4. A pair is first estimated by the likelihood of its two sketches and then
    verified on the full shingle sets.
 
@@ -43,7 +44,9 @@ REGISTERS = ROWS * BANDS
 STEP = np.log(1.001)  # registers are this far apart on the log scale
 RATE = 20.0
 TOP = 2**16 - 1
-DOUBT = 5  # standard errors by which an estimate may fall short and still be verified
+SLACK = 3 * np.sqrt(0.75 * 0.25 / REGISTERS)  # three standard errors: an estimate this much lower is still verified
+PIVOTS = (1, 4)  # for each band, round by round
+BLOCK = 500
 
 _seeds = np.random.default_rng(1618).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -93,6 +96,35 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id binary, registers binary")
 
 
+def likely_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a band's members that lie in different components and may
+    be similar enough by their sketches.
+
+    A large band is dealt into blocks of about BLOCK members, and each pair of
+    blocks is a task's group of its own, so no task holds a whole band."""
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component", "n_shingles", "registers")
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(group: pa.Table) -> pa.Table:
+        sketch = np.frombuffer(b"".join(group["registers"].to_pylist()), ">u2").reshape(-1, REGISTERS).astype(np.uint16)
+        ids, parts, sizes, block = (group[c].to_numpy() for c in ("id", "component", "n_shingles", "own"))
+        across = group["low"][0].as_py() != group["high"][0].as_py()
+        out = []
+        for i in range(len(ids)):
+            others = np.flatnonzero((parts != parts[i]) & (ids > ids[i]) & ((block != block[i]) if across else True))
+            equal = (sketch[others] == sketch[i]).mean(1)
+            others = others[equal + SLACK >= similarity]
+            if len(others):
+                guess = similarity_estimate(np.repeat(sketch[i : i + 1], len(others), 0), sketch[others], np.full(len(others), sizes[i]), sizes[others])
+                out += [(ids[i], ids[j]) for j in others[guess + SLACK >= similarity]]
+        return pa.table([pa.array([int(x[k]) for x in out], pa.int64()) for k in (0, 1)], schema=schema)
+
+    return dealt.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def verified(pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough; rows also hold
     both texts and both sketches."""
@@ -104,7 +136,7 @@ def verified(pairs: DataFrame, similarity: float) -> DataFrame:
             column = {name: batch.column(name) for name in batch.schema.names}
             a, b = (np.frombuffer(b"".join(column[c].to_pylist()), ">u2").reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
             guess = similarity_estimate(a, b, column["n_a"].to_numpy(), column["n_b"].to_numpy())
-            likely = guess + DOUBT * np.sqrt(similarity * (1 - similarity) / REGISTERS) >= similarity
+            likely = guess + SLACK >= similarity
             batch = batch.filter(pa.array(likely))
             sets = [[np.unique(w.shingles(d)) for w in words_of(batch.column(c)) for d in range(len(w.offsets) - 1)] for c in ("text_a", "text_b")]
             shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
@@ -127,26 +159,35 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         F.col("doc_id").alias("id"),
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))).alias("band"),
     )
-    shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("band")
-    live = keep(bands.join(shared, "band").withColumn("component", F.col("id")))
-    members = live.select(F.col("id").alias("doc_id")).distinct()
+    shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("members")).where("low <> high").select("band", "members")
+    met = keep(bands.join(shared, "band"))
+    central = keep(met.groupBy("id").agg(F.sum("members").alias("met")))
+    live = keep(met.drop("members").join(central, "id").withColumn("component", F.col("id")))
+    members = central.select(F.col("id").alias("doc_id"))
     texts = keep(classes.drop("set_id").join(members, "doc_id").join(docs.select("doc_id", "text"), "doc_id"))
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"), F.col("registers").alias(f"registers_{c}"), F.col("n_shingles").alias(f"n_{c}"))
-    links = groups = None
-    salts = 1
-    while not live.isEmpty():
-        salt = F.pmod(F.xxhash64("id", F.lit(salts)), F.lit(salts))
-        ends = live.groupBy("band", salt.alias("salt")).agg(F.min(F.struct("component", "id")).alias("low"), F.max(F.struct("component", "id")).alias("high"))
-        pivots = keep(ends.select("band", F.explode(F.array("low", "high")).alias("pivot")).select("band", F.col("pivot.id").alias("pivot"), F.col("pivot.component").alias("own")).distinct())
-        pairs = live.join(pivots, "band").where("component <> own").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    links = groups = tested = None
+    for salts in (*PIVOTS, None):
+        if live.isEmpty():
+            break
+        if salts:
+            salt = F.pmod(F.xxhash64("id"), F.lit(salts))
+            top = live.groupBy("band", salt.alias("salt")).agg(F.max(F.struct("met", "id", "component")).alias("pivot"))
+            pivots = keep(top.select("band", F.col("pivot.id").alias("pivot"), F.col("pivot.component").alias("own")))
+            pairs = live.join(pivots, "band").where("component <> own").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        else:
+            pairs = likely_pairs(live.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "registers"), "id"), similarity)
+        pairs = pairs.distinct()
+        pairs = keep(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        tested = pairs if tested is None else tested.union(pairs)
         found = keep(verified(pairs.join(side("a"), "a").join(side("b"), "b"), similarity))
         links = found if links is None else links.union(found)
         groups = components(links)
-        rest = live.join(pivots.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti").drop("component")
-        rest = keep(rest.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        open_bands = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-        live = keep(rest.join(open_bands, "band"))
-        salts *= 4
+        if salts:
+            rest = live.join(pivots.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti").drop("component")
+            rest = keep(rest.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+            open_bands = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
+            live = keep(rest.join(open_bands, "band"))
     named = classes.select("set_id", F.col("doc_id").alias("id"))
     if groups is not None:
         named = named.join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("id"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, licenses, neardup, perplexity, private, quality, urls
+from orderlake.llm import bpe, decontaminate, licenses, neardup, perplexity, private, quality, repeats, urls
 from orderlake.llm.store import table
 
 
@@ -91,3 +91,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Each license notice that a document carries."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that repeat in the corpus."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
