@@ -117,11 +117,18 @@ def churn_risk_scores(orders: DataFrame, items: DataFrame, customers: DataFrame,
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
 
 
+def landed_in_time(orders: DataFrame) -> DataFrame:
+    """Orders without those dated after the moment they landed: their date is a
+    typing error, and one of them would move the end of the data."""
+    return orders.where(F.col("order_date") <= F.col("received_at"))
+
+
 def rfm_table(orders: DataFrame, items: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Recency (days before ``as_of``, default the latest order day),
-    frequency (orders) and monetary value (net revenue) per customer with
-    lines."""
-    lines = order_lines(orders, items).where(F.col("order_day").isNotNull())
+    """Recency (days before ``as_of``, default the day the last order landed),
+    frequency (orders) and monetary value (net revenue) per known customer with
+    lines. Orders dated after they landed are left out."""
+    orders = landed_in_time(orders)
+    lines = order_lines(orders, items).where(F.col("order_day").isNotNull() & (F.col("customer_id") != UNKNOWN_CUSTOMER))
     per_customer = lines.groupBy("customer_id").agg(
         F.max("order_day").alias("last_day"),
         F.count_distinct("order_id").alias("frequency"),
@@ -130,7 +137,7 @@ def rfm_table(orders: DataFrame, items: DataFrame, as_of: str | None = None) ->
     if as_of:
         anchored = per_customer.withColumn("_anchor", F.to_date(F.lit(as_of)))
     else:
-        latest = lines.agg(F.max("order_day").alias("_anchor"))
+        latest = orders.agg(F.to_date(F.max("received_at")).alias("_anchor"))
         anchored = per_customer.crossJoin(F.broadcast(latest))
     return anchored.select(
         "customer_id",
@@ -145,8 +152,11 @@ SEGMENT_LABELS = ("Champions", "Loyal", "Promising", "At Risk", "Dormant", "Lost
 
 def customer_rfm_segments(orders: DataFrame, items: DataFrame, k: int = 4, as_of: str | None = None, seed: int = 42) -> DataFrame:
     """k-means segments on standardised log recency, frequency and monetary
-    value, iterated until the centres settle; segment 1 has the highest mean
-    monetary value."""
+    value, iterated until the centres settle (an error if they do not); segment 1
+    has the highest mean monetary value. There are as many labels as the largest
+    ``k``."""
+    if not 2 <= k <= len(SEGMENT_LABELS):
+        raise ValueError(f"k must lie between 2 and {len(SEGMENT_LABELS)}")
     rfm = rfm_table(orders, items, as_of)
     feats = _materialized(rfm).select(
         "*",
@@ -156,8 +166,10 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame, k: int = 4, as_of
     )
     assembler = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="_cluster")
+    kmeans = KMeans(k=k, seed=seed, maxIter=500, tol=1e-6, featuresCol="features", predictionCol="_cluster")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    if model.stages[-1].summary.numIter >= kmeans.getMaxIter():
+        raise RuntimeError(f"the centres did not settle in {kmeans.getMaxIter()} rounds")
     clustered = model.transform(feats)
     order = clustered.groupBy("_cluster").agg(F.avg(F.col("monetary").cast("double")).alias("_value"))
     ranked = order.select(
@@ -171,7 +183,7 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame, k: int = 4, as_of
         "frequency",
         round_money(F.col("monetary")).alias("monetary"),
         F.col("segment").cast("int"),
-        F.element_at(labels, F.least(F.col("segment").cast("int"), F.lit(len(SEGMENT_LABELS)))).alias("segment_label"),
+        F.element_at(labels, F.col("segment").cast("int")).alias("segment_label"),
     )
 
 
@@ -219,18 +231,16 @@ def _forecaster(horizon: int):
 
 def revenue_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, horizon: int = 6, last_month: str | None = None) -> DataFrame:
     """Net revenue forecast per category for the ``horizon`` months after
-    ``last_month`` (default: the last month whose order count is at least a
-    tenth of the median month, so stray future-dated orders do not end the
+    ``last_month`` (default: the last full month before the last order landed;
+    orders dated after they landed are left out, so they do not end the
     history). Each category fits trend plus month-of-year seasonality by
     least squares on its own monthly series, in one grouped pandas task per
     category (a series has one row per month)."""
+    orders = landed_in_time(orders)
     monthly = monthly_category_revenue(orders, items, products)
     if last_month is None:
-        counts = orders.where(F.col("order_date").isNotNull()).groupBy(month_text("order_date").alias("month")).count()
-        median = counts.agg(F.percentile_approx("count", 0.5).alias("_median"))
-        bound = counts.crossJoin(median).where(F.col("count") >= F.col("_median") / 10).agg(
-            F.max("month").alias("last_month")
-        )
+        landed = F.add_months(F.trunc(F.max("received_at"), "month"), -1)
+        bound = orders.agg(F.date_format(landed, "yyyy-MM").alias("last_month"))
     else:
         bound = monthly.sparkSession.createDataFrame([(last_month,)], "last_month string")
     schema = "category string, month string, forecast_revenue double, history_months int"

@@ -142,6 +142,22 @@ def test_forecast_has_horizon_per_category(spark, data_root):
     assert all(len(v) == 6 for v in per_cat.values())
 
 
+def test_order_dated_in_the_future_changes_no_model_input(spark, data_root):
+    t = _tables(spark, data_root)
+    first = t.orders.where("order_date < received_at and status = 'DELIVERED'").limit(1)
+    stray = first.withColumn("order_id", F.lit("O-stray")).withColumn("order_date", F.col("order_date") + F.expr("interval 20 years"))
+    more = t.orders.union(stray.select(t.orders.columns))
+    assert models.rfm_table(more, t.items).exceptAll(models.rfm_table(t.orders, t.items)).isEmpty()
+    month = lambda orders: models.revenue_forecast(orders, t.items, t.products, horizon=1).agg(F.max("month")).first()[0]
+    assert month(more) == month(t.orders) == "2026-01"
+
+
+def test_too_many_segments_are_refused(spark, data_root):
+    t = _tables(spark, data_root)
+    with pytest.raises(ValueError):
+        models.customer_rfm_segments(t.orders, t.items, k=7)
+
+
 def test_components_on_a_long_chain(spark):
     n = 200
     edges = spark.createDataFrame([(f"V{i:04d}", f"V{i + 1:04d}") for i in range(n - 1)], "src string, dst string")
