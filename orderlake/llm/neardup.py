@@ -14,7 +14,7 @@ Two documents are linked when their sets of distinct five-word shingles
    members. Pivots are the members that meet most others over all bands, as the
    original of a group of copies does. Members that the links found so far already
    join need no comparison, and most bands are settled then. In the others all
-   members that lie in different components are compared by their sketches, a
+   members that lie in different components are compared by longer sketches, a
    block of members with a block at a time; only likely pairs leave the task.
 4. A pair is first estimated by the likelihood of its two sketches and then
    verified on the full shingle sets.
@@ -47,14 +47,16 @@ TOP = 2**16 - 1
 SLACK = 3 * np.sqrt(0.75 * 0.25 / REGISTERS)  # three standard errors: an estimate this much lower is still verified
 PIVOTS = (1, 4)  # for each band, round by round
 BLOCK = 500
+FINE = 1024  # registers of the longer sketches, of which the low bytes are compared
+FINE_SLACK = 3 * np.sqrt(0.75 * 0.25 / FINE)
 
-_seeds = np.random.default_rng(1618).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_seeds = np.random.default_rng(1618).integers(1, 2**63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def registers(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def registers(shingles: np.ndarray, starts: np.ndarray, count: int = REGISTERS) -> np.ndarray:
     """One row of registers for each set; sets lie end to end in shingles."""
-    lowest = np.empty((len(starts), REGISTERS), np.uint64)
-    for i, seed in enumerate(_seeds):
+    lowest = np.empty((len(starts), count), np.uint64)
+    for i, seed in enumerate(_seeds[:count]):
         lowest[:, i] = np.minimum.reduceat(shingles * seed, starts)
     waited = -np.log1p(-(lowest.astype(np.float64) + 0.5) / 2.0**64) / RATE
     return np.clip(np.floor(1 - np.log(waited) / STEP), 0, TOP).astype(">u2")
@@ -96,6 +98,26 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id binary, registers binary")
 
 
+def fine_sketches(texts: DataFrame) -> DataFrame:
+    """``id`` and ``fine``, the low bytes of FINE registers, of each text
+    with words."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 200):
+                part = batch.slice(low, 200)
+                for w in words_of(part.column(1)):
+                    full = [d for d in range(len(w.offsets) - 1) if w.bounds[d] < w.bounds[d + 1]]
+                    if full:
+                        sets = [np.unique(w.shingles(d)) for d in full]
+                        found = registers(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]), FINE)
+                        fine = [row.tobytes() for row in (found & 255).astype(np.uint8)]
+                        yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array([w.first + d for d in full])), pa.array(fine, pa.binary())], ["id", "fine"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "text").mapInArrow(sketch, f"id {kind}, fine binary")
+
+
 def likely_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of a band's members that lie in different components and may
     be similar enough by their sketches.
@@ -105,21 +127,20 @@ def likely_pairs(members: DataFrame, similarity: float) -> DataFrame:
     blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = members.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component", "n_shingles", "registers")
+    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component", "fine")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(group: pa.Table) -> pa.Table:
-        sketch = np.frombuffer(b"".join(group["registers"].to_pylist()), ">u2").reshape(-1, REGISTERS).astype(np.uint16)
-        ids, parts, sizes, block = (group[c].to_numpy() for c in ("id", "component", "n_shingles", "own"))
+        sketch = np.frombuffer(b"".join(group["fine"].to_pylist()), np.uint8).reshape(-1, FINE)
+        start = np.ascontiguousarray(sketch[:, :REGISTERS])
+        ids, parts, block = (group[c].to_numpy() for c in ("id", "component", "own"))
         across = group["low"][0].as_py() != group["high"][0].as_py()
         out = []
         for i in range(len(ids)):
             others = np.flatnonzero((parts != parts[i]) & (ids > ids[i]) & ((block != block[i]) if across else True))
-            equal = (sketch[others] == sketch[i]).mean(1)
-            others = others[equal + SLACK >= similarity]
-            if len(others):
-                guess = similarity_estimate(np.repeat(sketch[i : i + 1], len(others), 0), sketch[others], np.full(len(others), sizes[i]), sizes[others])
-                out += [(ids[i], ids[j]) for j in others[guess + SLACK >= similarity]]
+            others = others[(start[others] == start[i]).mean(1) + SLACK >= similarity]
+            others = others[(sketch[others] == sketch[i]).mean(1) + FINE_SLACK >= similarity]
+            out += [(ids[i], ids[j]) for j in others]
         return pa.table([pa.array([int(x[k]) for x in out], pa.int64()) for k in (0, 1)], schema=schema)
 
     return dealt.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
@@ -176,7 +197,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
             pivots = keep(top.select("band", F.col("pivot.id").alias("pivot"), F.col("pivot.component").alias("own")))
             pairs = live.join(pivots, "band").where("component <> own").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         else:
-            pairs = likely_pairs(live.join(classes.select(F.col("doc_id").alias("id"), "n_shingles", "registers"), "id"), similarity)
+            open_texts = texts.join(live.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+            pairs = likely_pairs(live.join(keep(fine_sketches(open_texts)), "id"), similarity)
         pairs = pairs.distinct()
         pairs = keep(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.union(pairs)
