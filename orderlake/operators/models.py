@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import line_revenue_expr, round_money
 from orderlake.operators.lines import month_text, order_lines
 from orderlake.schema import UNKNOWN_CUSTOMER
-from orderlake.session import work_dir
+from orderlake.session import checkpointed
 
 CHURN_FEATURES = [
     "log_recency", "log_frequency", "log_tenure", "log_monetary", "log_recent_90",
@@ -102,17 +102,10 @@ def churn_model(features: DataFrame):
     return Pipeline(stages=[assembler, scaler, lr]).fit(features.where(~F.col("held_out")))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Checkpoint model input to the shared folder: training makes several
-    passes, and each would otherwise recompute the feature lineage."""
-    work_dir(df.sparkSession, "models")
-    return df.checkpoint()
-
-
 def churn_risk_scores(orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff: str = "2025-07-01") -> DataFrame:
     """Probability that each eligible customer places no order in the half
     year after ``cutoff``."""
-    features = _materialized(churn_features(orders, items, customers, cutoff))
+    features = checkpointed(churn_features(orders, items, customers, cutoff))
     scored = churn_model(features).transform(features)
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
 
@@ -158,7 +151,7 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame, k: int = 4, as_of
     if not 2 <= k <= len(SEGMENT_LABELS):
         raise ValueError(f"k must lie between 2 and {len(SEGMENT_LABELS)}")
     rfm = rfm_table(orders, items, as_of)
-    feats = _materialized(rfm).select(
+    feats = checkpointed(rfm).select(
         "*",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),

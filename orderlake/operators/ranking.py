@@ -5,7 +5,8 @@ task. ``ordered_positions`` instead range-partitions the rows on the full sort
 key into buckets, ranks and sums within each bucket with an ordinary window,
 and adds per-bucket offsets computed from a tiny bucket summary. The result is
 exact whatever the bucket boundaries are, because buckets are contiguous runs
-of the total order.
+of the total order, and the bucketed rows are checkpointed, so that both uses see
+the same boundaries.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpointed
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -46,6 +49,7 @@ def ordered_positions(
     ranged = df.repartitionByRange(
         n_buckets, *[F.col(c).asc_nulls_first() for c in partition_cols], *order_cols
     ).withColumn("_bucket", F.spark_partition_id())
+    ranged = checkpointed(ranged)
 
     local = Window.partitionBy("_bucket", *partition_cols).orderBy(*order_cols)
     ranked = ranged.withColumn("_local_pos", F.row_number().over(local))

@@ -1,28 +1,35 @@
 """Upsert of newly landed rows into a current-version table stored as
 hash-bucketed Parquet.
 
-A merge rewrites only the buckets its batch touches, with dynamic partition
-overwrite. A batch version replaces a stored row only when it landed later;
-on equal landing times the stored row stays. The merged buckets are staged
-first (the target is never read and overwritten in one step), and the merge
-is idempotent, so applying a batch twice, or again after a stop mid-merge,
-gives the same table.
+Every write goes to a version folder of its own, which holds new copies of the
+buckets it touches. It ends with a manifest that names the folder of every
+bucket of the table. Readers follow the newest complete manifest, so a stop at
+any point leaves the table as it was, and no stored file is ever replaced. Older
+versions stay for the operator's retention policy.
+
+A batch version replaces a stored row only when it landed later; on equal
+landing times the stored row stays. Applying a batch twice gives the same table.
+One writer at a time may merge into a table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.operators import cleaning, current
 from orderlake.session import new_run_id, work_dir
-from orderlake.sources.paths import remove_own_folder
+from orderlake.sources.paths import folder_names
+from orderlake.sources.publish import committed_versions, new_version_name
 from orderlake.sources.raw import load_raw_tables
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+MANIFEST = "manifest"
+MANIFEST_SCHEMA = "bucket int, folder string, buckets int"
 
 ORDER_FIELDS = ["received_at", "status", "customer_id", "order_date", "region_code"]
 ITEM_FIELDS = ["received_at", "quantity", "unit_price", "discount_percent", "order_id", "product_id"]
@@ -32,13 +39,41 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def _manifest(spark: SparkSession, path: str) -> list[Row]:
+    """Folder of each bucket that has rows, and the number of buckets."""
+    version = committed_versions(spark, path, MANIFEST)[-1]
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/{version}/{MANIFEST}").collect()
+
+
+def has_target(spark: SparkSession, path: str) -> bool:
+    """Whether a table was ever completely written there."""
+    return bool(committed_versions(spark, path, MANIFEST))
+
+
+def _commit(df: DataFrame, path: str, buckets: int, unchanged: list[Row]) -> None:
+    """Write the buckets of ``df`` and then the manifest that makes them current."""
+    spark = df.sparkSession
+    version = new_version_name(new_run_id())
+    data = f"{path}/{version}/data"
+    df.write.partitionBy(BUCKET).parquet(data)
+    written = [(int(name.split("=")[1]), f"{version}/data/{name}", buckets) for name in folder_names(spark, data) if name.startswith(BUCKET)]
+    rows = [(None, None, buckets), *written, *[tuple(r) for r in unchanged]]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.json(f"{path}/{version}/{MANIFEST}")
+
+
 def write_target(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store a current-version table as bucketed Parquet (full replace)."""
-    with_bucket(df, key, buckets).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    _commit(with_bucket(df, key, buckets).repartition(BUCKET), path, buckets, [])
+
+
+def _read_buckets(spark: SparkSession, path: str, entries: list[Row], schema: StructType) -> DataFrame:
+    folders = [f"{path}/{r.folder}" for r in entries if r.folder]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def read_target(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table as of its newest complete write."""
+    return _read_buckets(spark, path, _manifest(spark, path), schema)
 
 
 def _latest_of(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -52,37 +87,20 @@ def _latest_of(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
     )
 
 
-def merge_batch(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    key: str,
-    fields: list[str],
-    staging_root: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Upsert cleaned ``batch`` rows into the bucketed table at ``target``."""
-    columns = batch.columns
-    incoming = with_bucket(batch, key, buckets).withColumn("_src", F.lit(0))
-    touched = incoming.select(BUCKET).distinct()
-    stored = (
-        spark.read.parquet(target)
-        .join(touched, BUCKET, "left_semi")
-        .withColumn("_src", F.lit(1))
-        .select(*incoming.columns)
-    )
-    merged = _latest_of(stored.unionByName(incoming), key, fields).select(*columns, BUCKET)
-    staging = os.path.join(staging_root, f"merge-{new_run_id()}")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    # The staging folder was made by this call under a fresh name; once the
-    # buckets are swapped in it is no longer needed.
-    remove_own_folder(spark, staging)
+def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, fields: list[str]) -> None:
+    """Upsert cleaned ``batch`` rows into the bucketed table at ``target``.
+
+    Only the buckets that the batch touches are read and written."""
+    entries = _manifest(spark, target)
+    buckets = entries[0].buckets
+    incoming = with_bucket(batch, key, buckets)
+    touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}  # at most the number of buckets
+    if not touched:
+        return
+    stored = _read_buckets(spark, target, [r for r in entries if r.bucket in touched], batch.schema)
+    both = with_bucket(stored, key, buckets).withColumn("_src", F.lit(1)).unionByName(incoming.withColumn("_src", F.lit(0)))
+    merged = _latest_of(both.repartition(BUCKET), key, fields).select(*batch.columns, BUCKET)
+    _commit(merged, target, buckets, [r for r in entries if r.folder and r.bucket not in touched])
 
 
 def _merge_job(spark: SparkSession, folder: str, table: str, cutoff: str, output: str | None) -> DataFrame:
@@ -95,8 +113,8 @@ def _merge_job(spark: SparkSession, folder: str, table: str, cutoff: str, output
     target = os.path.join(root, "target")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     write_target(latest(clean.where(F.col("received_at") < cut)), target, key)
-    merge_batch(spark, target, clean.where(F.col("received_at") >= cut), key, fields, os.path.join(root, "staging"))
-    return read_target(spark, target, clean.columns)
+    merge_batch(spark, target, clean.where(F.col("received_at") >= cut), key, fields)
+    return read_target(spark, target, clean.schema)
 
 
 def merge_order_batch(spark: SparkSession, folder: str, cutoff: str = "2025-07-01 00:00:00", output: str | None = None) -> DataFrame:

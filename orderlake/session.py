@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry: adaptive execution re-plans joins and
 # splits skewed partitions at run time, and decimal sums stay exact.
@@ -45,6 +45,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "orderlake", *parts)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and stored in the shared checkpoint
+    folder."""
+    work_dir(df.sparkSession)  # makes sure that the folder is set
+    return df.checkpoint()
+
+
 def new_run_id() -> str:
     """A unique name for one run's output folder."""
     return uuid.uuid4().hex[:12]

@@ -1,4 +1,4 @@
-"""Existence checks through the cluster's file system."""
+"""Existence checks and listings through the cluster's file system."""
 
 from __future__ import annotations
 
@@ -12,11 +12,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging output); never call
-    it on a path that came from a caller or from the data."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
+    return [status.getPath().getName() for status in fs.listStatus(p)]

@@ -42,13 +42,14 @@ def append_new_versions(batch: DataFrame, sink: str, keys: list[str]) -> None:
     """Append rows whose ``keys`` are not yet in ``sink``.
 
     The sink is partitioned by landing day and only the days present in the
-    batch are read back for the anti join.
+    batch, a set bounded by the calendar, are read back for the anti join. After
+    a stop in its very first write the sink can exist without files.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(keys).withColumn(DAY, F.to_date("received_at"))
     if path_exists(spark, sink):
-        days = rows.select(DAY).distinct()
-        stored = spark.read.parquet(sink).join(days, DAY, "left_semi").select(*keys, DAY)
+        days = [r[0] for r in rows.select(DAY).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(sink).where(F.col(DAY).isin(days)).select(*keys, DAY)
         rows = rows.join(stored, [*keys, DAY], "left_anti")
     # Rebalance by landing day: adaptive execution merges small day groups
     # and splits large ones, so each day gets few, well-sized files.
@@ -103,7 +104,7 @@ def quarantine_orphan_lines(spark: SparkSession, items_sink: str, orders: DataFr
     return spark.read.parquet(quarantine)
 
 
-def upsert_orders(stream: DataFrame, target: str, checkpoint: str, staging: str, buckets: int = merge.DEFAULT_BUCKETS) -> StreamingQuery:
+def upsert_orders(stream: DataFrame, target: str, checkpoint: str, buckets: int = merge.DEFAULT_BUCKETS) -> StreamingQuery:
     """Merge every arriving order version into the current order table by
     order_id; only a later landing replaces the stored row."""
     def write(batch: DataFrame, _batch_id: int) -> None:
@@ -111,10 +112,10 @@ def upsert_orders(stream: DataFrame, target: str, checkpoint: str, staging: str,
         clean = cleaning.clean_orders(batch)
         if clean.isEmpty():
             return
-        if not path_exists(spark, target):
+        if not merge.has_target(spark, target):
             merge.write_target(current.current_orders(clean), target, "order_id", buckets)
         else:
-            merge.merge_batch(spark, target, clean, "order_id", merge.ORDER_FIELDS, staging, buckets)
+            merge.merge_batch(spark, target, clean, "order_id", merge.ORDER_FIELDS)
 
     return (
         stream.writeStream.foreachBatch(write)
@@ -125,5 +126,5 @@ def upsert_orders(stream: DataFrame, target: str, checkpoint: str, staging: str,
 
 
 def layout(root: str) -> dict[str, str]:
-    names = ("sink", "checkpoint", "staging", "quarantine", "target")
+    names = ("sink", "checkpoint", "quarantine", "target")
     return {n: os.path.join(root, n) for n in names}

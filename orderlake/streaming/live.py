@@ -49,36 +49,30 @@ class LiveTables:
         self.items = os.path.join(root, "current_items")
         self.result = os.path.join(root, "result")
         self.checkpoint = os.path.join(root, "checkpoint")
-        self.staging = os.path.join(root, "staging")
 
     def current_orders(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.orders):
+        if not merge.has_target(spark, self.orders):
             return spark.createDataFrame([], CLEAN_ORDERS)
-        return merge.read_target(spark, self.orders, CLEAN_ORDERS.fieldNames())
+        return merge.read_target(spark, self.orders, CLEAN_ORDERS)
 
     def current_items(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.items):
+        if not merge.has_target(spark, self.items):
             return spark.createDataFrame([], CLEAN_ORDER_ITEMS)
-        return merge.read_target(spark, self.items, CLEAN_ORDER_ITEMS.fieldNames())
+        return merge.read_target(spark, self.items, CLEAN_ORDER_ITEMS)
 
 
-def _upsert(spark, clean: DataFrame, target: str, key: str, fields, latest, staging: str) -> None:
+def _upsert(spark, clean: DataFrame, target: str, key: str, fields, latest) -> None:
     if clean.isEmpty():
         return
-    if not path_exists(spark, target):
+    if not merge.has_target(spark, target):
         merge.write_target(latest(clean), target, key)
     else:
-        merge.merge_batch(spark, target, clean, key, fields, staging)
+        merge.merge_batch(spark, target, clean, key, fields)
 
 
 def _land(batch: DataFrame, path: str, batch_id: int) -> None:
-    spark = batch.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("_batch").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows = batch.withColumn("_batch", F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path)
 
 
 def run_live(
@@ -95,9 +89,9 @@ def run_live(
             o = batch.where(F.col(KIND) == "order").select("o.*")
             i = batch.where(F.col(KIND) == "item").select("i.*")
             _upsert(spark, cleaning.clean_orders(o), tables.orders, "order_id",
-                    merge.ORDER_FIELDS, current.current_orders, tables.staging)
+                    merge.ORDER_FIELDS, current.current_orders)
             _upsert(spark, cleaning.clean_order_items(i), tables.items, "item_id",
-                    merge.ITEM_FIELDS, current.current_order_items, tables.staging)
+                    merge.ITEM_FIELDS, current.current_order_items)
             refresh(spark, tables).write.mode("overwrite").parquet(tables.result)
         finally:
             batch.unpersist()
@@ -130,7 +124,7 @@ COUNTER_ORDER = (
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 

@@ -69,3 +69,17 @@ def test_top_n_per_group_matches_window(spark):
     w = Window.partitionBy("grp").orderBy(*order)
     want = df.select("grp", "key", F.row_number().over(w).alias("_rank")).where("_rank <= 3")
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_positions_stay_exact_without_exchange_reuse(spark):
+    """Rows enough for sampled range boundaries, and a column that only one of
+    both uses of the bucketed rows needs."""
+    n = 300_000
+    df = spark.range(0, n, 1, 8).select("id", F.xxhash64("id").alias("value"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ordered_positions(df, [F.col("value"), F.col("id")])
+        row = got.agg(F.count_distinct("_pos"), F.min("_pos"), F.max("_pos")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(row) == (n, 1, n)
