@@ -9,7 +9,7 @@ is left, and never reach over the end of a text.
    starts that share one, and only runs whose anchor occurs again can repeat.
 2. Those runs meet by anchor. Tasks fingerprint each string of a run and mark the
    fingerprints that occur twice. The runs of a frequent anchor are dealt into
-   blocks, and each pair of blocks is compared on its own.
+   blocks, and each pair of blocks is compared in some task.
 3. Marked strings are joined into spans and cut from their texts.
 
 Equal texts are handled once and count as often as they occur. A null text counts
@@ -162,9 +162,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     total = parts.agg(F.sum(F.size("runs"))).first()[0] or 0
     blocks = F.ceil(F.col("many") / BLOCK).cast("int")
     dealt = slices(texts).withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("text_id", "first"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = F.pmod(F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other")), F.lit(1 + total // GROUP))
-    spans = dealt.groupBy(group.alias("group")).applyInArrow(repeated, "text_id binary, start int, end int")
+    pair = lambda other: F.pmod(F.xxhash64("anchor", F.least("own", other), F.greatest("own", other)), F.lit(1 + total // GROUP))
+    groups = F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair))  # a group may hold many pairs, but each run once
+    dealt = dealt.withColumn("group", F.explode(groups))
+    spans = dealt.groupBy("group").applyInArrow(repeated, "text_id binary, start int, end int")
     spans = spans.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cut = keep(remove(texts.join(spans, "text_id")).select("text_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
     text = F.coalesce("text", F.lit(""))
