@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashes over batches of texts.
 
 A word is a maximal run of characters other than space and ``\\t\\n\\v\\f\\r``;
-A-Z count as a-z. Hashes are 64 bits wide and depend only on the words, so
+A-Z count as a-z unless the caller keeps case. Hashes are 64 bits wide and depend only on the words, so
 they agree between batches, tasks and tables.
 """
 
@@ -20,7 +20,8 @@ _rng = np.random.default_rng(20240501)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CODE[65:91] = _CODE[97:123]  # A-Z as a-z
+_FOLDED = _CODE.copy()
+_FOLDED[65:91] = _CODE[97:123]  # A-Z as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,17 +80,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), at
 
 
-def words_of(column: pa.Array) -> Iterator[Words]:
+def words_of(column: pa.Array, fold_case: bool = True) -> Iterator[Words]:
     """Hash all words of a string column, about CHUNK_BYTES of text at a time."""
     data, at = text_bytes(column)
     low = 0
     while low < len(at) - 1:
         high = max(low + 1, int(np.searchsorted(at, at[low] + CHUNK_BYTES, "right")) - 1)
-        yield _hash(low, data[at[low] : at[high]], at[low : high + 1] - at[low])
+        yield _hash(low, data[at[low] : at[high]], at[low : high + 1] - at[low], _FOLDED if fold_case else _CODE)
         low = high
 
 
-def _hash(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
+def _hash(first: int, data: np.ndarray, offsets: np.ndarray, code: np.ndarray) -> Words:
     n = len(data)
     inside = ~_SPACE[data]
     edge = np.zeros(n + 1, bool)  # a text's end also ends its last word
@@ -102,6 +103,6 @@ def _hash(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     up, down = (_up, _down) if n <= CHUNK_BYTES else (_powers(_BASE, n), _powers(_INVERSE, n))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODE[data] * up[:n], out=sums[1:])
+    np.cumsum(code[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(first, data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
