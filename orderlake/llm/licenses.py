@@ -1,12 +1,16 @@
 """Find license notices in documents by MinHash over text windows.
 
-Notices are templates in classes by their number of five-word shingles. For each
+Notices are templates: one-line notices, file headers and whole license texts.
+Words are compared without case and without punctuation at their edges, so line
+breaks, quotes and comment marks don't matter. Templates are in classes by their number of five-word shingles. For each
 class a document is cut into overlapping windows half again as long as the
 largest template, so a template that the document holds fills a known share of
 some window. Each class has as many bands as it takes for one of its minima to
 agree in all but MISSED of the cases.
 The templates found are verified by exact containment: the share of the
-template's shingles that the document holds. All steps are built-in Spark
+template's shingles that the document holds. Licenses that differ in a few words,
+such as a version, are told apart by the shingles that one has and the other lacks:
+a document must hold half of those, too. All steps are built-in Spark
 functions.
 
 Before any window is made, a document must contain a guard word: for each
@@ -21,7 +25,9 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +36,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.store import keep
 
 SHINGLE = 5
+MARKS = string.punctuation + "“”‘’„«»–—…©"
+EDGE = r"[\x20\x09-\x0D]"
 MISSED = 1e-4
 _seeds = [int(x) for x in np.random.default_rng(577).integers(-(2**63), 2**63, 1000)]
 
@@ -48,27 +56,53 @@ NOTICES = {
 }
 
 
+def standard_texts() -> list[tuple[str, str]]:
+    """License and text of each template: the notices above, and the headers and
+    whole texts in license_texts/, named by SPDX identifier."""
+    files = sorted(resources.files("orderlake.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)
+    return [*NOTICES.items(), *[(f.name.removesuffix(".txt").split("--")[0], f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt")]]
+
+
 def word_list(text: str) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+    lowered = re.sub("[A-Z]+", lambda m: m[0].lower(), text)
+    return [w for w in (x.strip(MARKS) for x in re.split(EDGE, lowered)) if w]
 
 
-def guards(text: str, share: float) -> set[str]:
-    """Words of a template of which one lies in any ``share`` of its shingles."""
+def shingle_list(text: str) -> list[str]:
+    """The distinct five-word shingles of a template."""
     words = word_list(text)
-    open_ = [set(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)]
-    spare, out = (1 - share) * len(set(map(frozenset, open_))), set()
-    while len(open_) and len(open_) > spare - 1e-9:
+    return list(dict.fromkeys(" ".join(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)))
+
+
+def guards(template: list[str], share: float) -> set[str]:
+    """Words of which one lies in any ``share`` of a template's shingles."""
+    open_ = [set(s.split(" ")) for s in template]
+    least, out = share * len(open_), set()
+    while open_ and len(open_) > least - 1e-9:
         counts = Counter(w for s in open_ for w in s)
-        best = max(counts, key=lambda w: (counts[w] * len(w) ** 2, w))  # long words are rare
+        best = max(counts, key=lambda w: (counts[w] * len(w) ** 3, w))  # long words are rare
         out.add(best)
         open_ = [s for s in open_ if best not in s]
     return out
 
 
+def distinctive(templates: list[tuple[str, list[str]]], share: float) -> list[list[list[str]]]:
+    """For each template, its shingles that each variant lacks. A variant is a
+    template of another license, at most twice as long, with ``share`` of it."""
+    sets = [(license, set(template)) for license, template in templates]
+    return [[sorted(mine - t) for other, t in sets if other != license and len(t) <= 2 * len(mine) and len(mine & t) >= share * len(mine)] for license, mine in sets]
+
+
+def guarded(words: set[str]) -> Column:
+    """Whether a text has one of the words, whatever marks are at its edges."""
+    edge = r"[\x20\x09-\x0D" + re.escape(MARKS) + "]"
+    return F.col("text").rlike(f"(?i)(?:^|{edge})(?:" + "|".join(map(re.escape, sorted(words))) + f")(?:$|{edge})")
+
+
 def shingles(text: Column) -> Column:
     """Hashes of all five-word shingles, in order."""
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    words = F.filter(F.transform(F.split(lowered, EDGE + "+"), lambda w: F.btrim(w, F.lit(MARKS))), lambda w: w != "")
     runs = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - SHINGLE + 1), lambda i: F.xxhash64(F.array_join(F.slice(w, i, SHINGLE), " ")))
     return F.aggregate(F.array(words), F.array().cast("array<bigint>"), lambda _, w: F.when(F.size(w) >= SHINGLE, runs(w)).otherwise(F.array().cast("array<bigint>")))
 
@@ -96,32 +130,34 @@ def minima(window: Column, bands: int) -> Column:
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = 0.75) -> DataFrame:
     """doc_id, license and containment, for each notice in each document."""
     spark: SparkSession = docs.sparkSession
-    notices = NOTICES if notices is None else notices
-    long_enough = [(k, t, *sorted(guards(t, containment))) for k, t in notices.items() if len(word_list(t)) >= SHINGLE]
-    words = sorted({w for _, _, *ws in long_enough for w in ws}) or ["\0"]
-    templates = spark.createDataFrame([(k, t) for k, t, *_ in long_enough], "license string, notice string")
-    templates = templates.select("license", F.array_distinct(shingles(F.col("notice"))).alias("template"))
-    top = F.pow(F.lit(2), F.ceil(F.log2(F.size("template")))).cast("int")
-    templates = keep(templates.withColumn("top", top))
-    tops = [r.top for r in templates.select("top").distinct().orderBy("top").collect()]
-
-    edge = r"[\x20\x09-\x0D]"
-    guarded = docs.where(F.col("text").rlike(f"(?i)(?:^|{edge})(?:" + "|".join(map(re.escape, words)) + f")(?:$|{edge})"))
+    texts = standard_texts() if notices is None else list(notices.items())
+    known = [(k, t) for k, t in ((k, shingle_list(text)) for k, text in texts) if t]
+    classes: dict[int, set[str]] = {}  # guard words by the largest size of a class
+    rows = []
+    for number, ((license, template), own) in enumerate(zip(known, distinctive(known, containment))):
+        top = 1 << (len(template) - 1).bit_length()
+        classes[top] = classes.get(top, set()) | guards(template, containment)
+        rows.append((number, license, top, template, own))
+    hashed = lambda c: F.transform(c, lambda s: F.xxhash64(s))
+    templates = spark.createDataFrame(rows, "number int, license string, top int, template array<string>, own array<array<string>>")
+    templates = keep(templates.select("number", "license", "top", hashed("template").alias("template"), F.transform("own", hashed).alias("own")))
+
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = keep(guarded.select("doc_id", F.expr("uuid()").alias("row"), shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0))
+    searched = docs.where(guarded(set().union(*classes.values()) or {"\0"}))
+    tops = F.array_compact(F.array(*[F.when(guarded(words), top) for top, words in classes.items()])) if classes else F.array().cast("array<int>")
+    rows = keep(searched.select("doc_id", F.expr("uuid()").alias("row"), tops.alias("tops"), shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0))
     spread = rows.repartition(tasks, "row")  # few documents are left, in files of any size
-    candidates = None
-    for top in tops:
+    candidates = rows.select("row", F.lit(0).alias("number")).limit(0)
+    for top in sorted(classes):
         bands = bands_of(top, containment)
         starts = F.sequence(F.lit(1), F.size("shingles"), F.lit(step_of(top)))
-        windows = spread.select("row", F.explode(F.transform(starts, lambda i: F.slice("shingles", i, top + step_of(top)))).alias("window"))
+        fitting = spread.where(F.array_contains("tops", top) & (F.size("shingles") >= containment * (top // 2)))
+        windows = fitting.select("row", F.explode(F.transform(starts, lambda i: F.slice("shingles", i, top + step_of(top)))).alias("window"))
         sketched = windows.select("row", F.inline(minima(F.col("window"), bands)))
-        known = templates.where(F.col("top") == top).select("license", F.inline(minima(F.col("template"), bands)))
-        found = sketched.join(F.broadcast(known), ["band", "lowest"]).select("row", "license")
-        candidates = found if candidates is None else candidates.union(found)
-    if candidates is None:
-        candidates = rows.select("row", F.lit("").alias("license")).limit(0)
-    candidates = candidates.distinct()
-    share = F.size(F.array_intersect("template", "shingles")) / F.size("template")
-    found = candidates.join(F.broadcast(templates.drop("top")), "license").join(rows, "row").select("doc_id", "license", share.alias("containment"))
-    return found.where(F.col("containment") >= containment)
+        lowest = templates.where(F.col("top") == top).select("number", F.inline(minima(F.col("template"), bands)))
+        candidates = candidates.union(sketched.join(F.broadcast(lowest), ["band", "lowest"]).select("row", "number"))
+    held = lambda c: F.size(F.array_intersect(c, "shingles"))
+    found = candidates.distinct().join(F.broadcast(templates), "number").join(rows, "row")
+    found = found.withColumn("containment", held("template") / F.size("template"))
+    found = found.where((F.col("containment") >= containment) & F.forall("own", lambda o: 2 * held(o) >= F.size(o)))
+    return found.groupBy("row", "doc_id", "license").agg(F.max("containment").alias("containment")).drop("row")
