@@ -47,14 +47,14 @@ class Items:
                 i += 1
         size = np.array([len(s) for s in self.sets])
         self.classes = []  # largest size, and for each hash the sorted minima with their items
-        top = 4
-        while len(size) and top / GROWTH < size.max():
-            members = np.flatnonzero((size <= top) & (size > (top / GROWTH if top > 4 else 0)))
+        last, top = 0, 4
+        while len(size) and last < size.max():
+            members = np.flatnonzero((size > last) & (size <= top))
             if len(members):
                 minima = np.array([[(self.sets[m] * seed).min() for seed in _seeds] for m in members])
                 order = minima.argsort(0)
                 self.classes.append((top, np.take_along_axis(minima, order, 0), members[order]))
-            top = int(np.ceil(top * GROWTH))
+            last, top = top, int(np.ceil(top * GROWTH))
 
     def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """(text, item) pairs of which a window and the item share a minimum.
