@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, licenses, neardup, perplexity, private, quality, repeats, urls
+from orderlake.llm import bpe, decontaminate, licenses, manifest, neardup, perplexity, private, quality, repeats, urls
 from orderlake.llm.store import table
 
 
@@ -96,3 +96,16 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that repeat in the corpus."""
     return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, subroot, root and proof of each document, and whether its row still
+    leads to the root after line breaks were taken out of every second text."""
+    docs = table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", manifest.leaf_digest([*fields, F.col("text")]).alias("leaf"), manifest.leaf_digest([*fields, tampered]).alias("found"))
+    built = manifest.build(rows, F.col("leaf"), F.col("source"), F.col("doc_id"))
+    root = manifest.folded(F.col("row.found"), F.col("witness"))
+    checked = built.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("witness")).alias("proof_sha256"), root.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
