@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, licenses, manifest, neardup, perplexity, private, quality, repeats, urls
+from orderlake.llm import bpe, decontaminate, licenses, manifest, neardup, perplexity, phrases, private, quality, repeats, urls
 from orderlake.llm.store import table
 
 
@@ -109,3 +109,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     root = manifest.folded(F.col("row.found"), F.col("witness"))
     checked = built.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("witness")).alias("proof_sha256"), root.alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together best."""
+    return phrases.find_phrases(table(spark, folder, "documents"))

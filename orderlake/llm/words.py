@@ -80,19 +80,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), at
 
 
-def words_of(column: pa.Array, fold_case: bool = True) -> Iterator[Words]:
-    """Hash all words of a string column, about CHUNK_BYTES of text at a time."""
+def words_of(column: pa.Array, fold_case: bool = True, space: np.ndarray = _SPACE) -> Iterator[Words]:
+    """Hash all words of a string column, about CHUNK_BYTES of text at a time.
+    space says for each byte value whether it separates words."""
     data, at = text_bytes(column)
     low = 0
     while low < len(at) - 1:
         high = max(low + 1, int(np.searchsorted(at, at[low] + CHUNK_BYTES, "right")) - 1)
-        yield _hash(low, data[at[low] : at[high]], at[low : high + 1] - at[low], _FOLDED if fold_case else _CODE)
+        yield _hash(low, data[at[low] : at[high]], at[low : high + 1] - at[low], _FOLDED if fold_case else _CODE, space)
         low = high
 
 
-def _hash(first: int, data: np.ndarray, offsets: np.ndarray, code: np.ndarray) -> Words:
+def _hash(first: int, data: np.ndarray, offsets: np.ndarray, code: np.ndarray, space: np.ndarray) -> Words:
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~space[data]
     edge = np.zeros(n + 1, bool)  # a text's end also ends its last word
     edge[offsets] = True
     before = np.zeros(n, bool)
