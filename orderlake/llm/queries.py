@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, licenses, manifest, neardup, perplexity, phrases, private, quality, repeats, urls
+from orderlake.llm import bpe, decontaminate, licenses, manifest, neardup, perplexity, phrases, private, quality, repeats, toxicity, urls
 from orderlake.llm.store import table
 
 
@@ -114,3 +114,11 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words go together best."""
     return phrases.find_phrases(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from labels outside the
+    held-out third and the votes on all documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.train(docs, table(spark, folder, "labels"), ~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
