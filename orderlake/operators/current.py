@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from orderlake.functions import line_revenue_expr
 
 
+# Of versions that landed at the same moment, the greatest in these columns counts.
+ORDER_TIES = ["status", "customer_id", "order_date", "region_code"]
+ITEM_TIES = ["quantity", "unit_price", "discount_percent", "order_id", "product_id"]
+
+
 def _latest(df: DataFrame, key: str, order_fields: list[str], pick=F.max) -> DataFrame:
     others = [c for c in df.columns if c != key]
     winner = pick(F.struct(*[F.col(c) for c in order_fields])).alias("_v")
@@ -31,7 +36,7 @@ def current_orders(clean_orders: DataFrame) -> DataFrame:
     return _latest(
         clean_orders,
         "order_id",
-        ["received_at", "status", "customer_id", "order_date", "region_code"],
+        ["received_at", *ORDER_TIES],
     )
 
 
@@ -44,7 +49,7 @@ def current_order_items(clean_items: DataFrame) -> DataFrame:
     return _latest(
         clean_items,
         "item_id",
-        ["received_at", "quantity", "unit_price", "discount_percent", "order_id", "product_id"],
+        ["received_at", *ITEM_TIES],
     )
 
 

@@ -15,8 +15,10 @@ from orderlake.operators import (
     current,
     customers,
     graph,
+    history,
     models,
     products,
+    recommend,
     reports,
     revenue,
     validation,
@@ -313,3 +315,17 @@ def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
 def customer_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = shop_tables(spark, folder)
     return customers.customer_type_revenue(t.customers, t.orders, t.items)
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.order_history(shop_tables(spark, folder).clean_orders)
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return history.month_close_restatement(t.clean_orders, t.clean_items)
+
+
+def product_recommendations(spark: SparkSession, folder: str, cutoff: str = "2025-07-01", n: int = 10) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return recommend.product_recommendations(t.orders, t.items, t.products, cutoff, n)
