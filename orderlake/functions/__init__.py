@@ -8,6 +8,10 @@ from orderlake.functions.money import (
     safe_percent,
 )
 from orderlake.functions.parsing import (
+    is_above,
+    is_negative,
+    is_number,
+    is_zero,
     parse_date,
     parse_decimal,
     parse_order_timestamp,
@@ -21,9 +25,13 @@ from orderlake.functions.text import (
 )
 
 __all__ = [
+    "is_above",
     "is_blank",
     "is_cancelled",
+    "is_negative",
+    "is_number",
     "is_valid_email",
+    "is_zero",
     "line_revenue_expr",
     "parse_date",
     "parse_decimal",

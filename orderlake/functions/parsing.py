@@ -76,6 +76,31 @@ def parse_decimal(col: Column, precision: int = 38, scale: int = 10) -> Column:
     return strip_white_space(col).try_cast(f"decimal({precision},{scale})")
 
 
+NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def is_number(col: Column) -> Column:
+    """Whether text is a decimal number of any size, white space at both ends
+    aside; null stays null."""
+    return strip_white_space(col).rlike(NUMBER)
+
+
+def is_zero(col: Column) -> Column:
+    """Whether text is a number that equals zero; null if it is no number."""
+    return F.when(is_number(col), ~col.rlike(r"\A[^eE]*[1-9]"))
+
+
+def is_negative(col: Column) -> Column:
+    """Whether text is a number below zero; null if it is no number."""
+    return F.when(is_number(col), strip_white_space(col).startswith("-") & ~is_zero(col))
+
+
+def is_above(col: Column, bound: int) -> Column:
+    """Whether text is a number above ``bound`` (under 10,000); null if it is no number."""
+    text = strip_white_space(col)
+    return F.when(is_number(col), F.coalesce(text.try_cast("decimal(38,34)") > bound, text.try_cast("double") > bound))
+
+
 def truncate_to_int(number: Column) -> Column:
     """Truncate a decimal toward zero to an int; null when it does not fit."""
     return number.try_cast("int")

@@ -41,14 +41,24 @@ def title_case_letter_runs(col: Column) -> Column:
     """Upper-case the first letter of every maximal run of letters (any script)
     and lower-case the rest; every other character is left unchanged.
 
-    ``o'neil x-ray 3d`` becomes ``O'Neil X-Ray 3D``. Null gives null.
+    ``o'neil x-ray 3d`` becomes ``O'Neil X-Ray 3D``. A letter that has no upper or
+    lower case of one character stays, so texts keep their length. Null gives null.
     """
     runs = F.regexp_extract_all(col, F.lit(r"(\p{L}+|\P{L}+)"), 1)
+
+    def single(letter: Column, other: Column) -> Column:
+        return F.when(F.length(other) == 1, other).otherwise(letter)
+
+    def rest(run: Column) -> Column:
+        lower = F.lower(run)
+        letters = F.transform(F.split(run, ""), lambda c: single(c, F.lower(c)))
+        return F.when(F.length(lower) == F.length(run), lower).otherwise(F.array_join(letters, ""))
+
     cased = F.transform(
         runs,
         lambda r: F.when(
             r.rlike(r"\A\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(single(F.substring(r, 1, 1), F.upper(F.substring(r, 1, 1))), rest(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
     return F.when(col.isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import (
+    is_above,
     is_blank,
+    is_negative,
     is_valid_email,
+    is_zero,
     parse_date,
     parse_decimal,
     parse_order_timestamp,
@@ -92,20 +95,15 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def quantity_number(col):
-    """The raw quantity as an untruncated decimal."""
-    return parse_decimal(col)
+def whole_quantity(col):
+    """The quantity truncated toward zero; null if it is no number or does not fit."""
+    return F.when(is_zero(col), F.lit(0)).otherwise(truncate_to_int(parse_decimal(col, 38, 27)))
 
 
-def discount_number(col):
-    """The raw discount as an unclamped decimal."""
-    return parse_decimal(col)
-
-
-def clamp_discount(number):
-    """Clamp a discount to 0..100 before narrowing its type; null stays null."""
-    clamped = F.when(number < 0, F.lit(0)).when(number > 100, F.lit(100)).otherwise(number)
-    return clamped.try_cast(PERCENT)
+def clamped_discount(col):
+    """The discount held within 0 to 100, however large the number; null if it is none."""
+    inside = parse_decimal(col).try_cast(PERCENT)
+    return F.when(is_negative(col) | is_zero(col), F.lit(0).cast(PERCENT)).when(is_above(col, 100), F.lit(100).cast(PERCENT)).otherwise(inside)
 
 
 def clean_order_items(raw_items: DataFrame) -> DataFrame:
@@ -114,9 +112,9 @@ def clean_order_items(raw_items: DataFrame) -> DataFrame:
         "item_id",
         "order_id",
         "product_id",
-        truncate_to_int(quantity_number(F.col("quantity"))).alias("quantity"),
+        whole_quantity(F.col("quantity")).alias("quantity"),
         parse_decimal(F.col("unit_price")).try_cast(MONEY).alias("unit_price"),
-        clamp_discount(discount_number(F.col("discount_percent"))).alias("discount_percent"),
+        clamped_discount(F.col("discount_percent")).alias("discount_percent"),
         "received_at",
     )
 
@@ -141,13 +139,12 @@ def orphan_order_items(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame
 
 def item_anomaly_flags(raw_items: DataFrame) -> DataFrame:
     """Per raw line: is it a return, a zero line, an over-100 discount."""
-    q = quantity_number(F.col("quantity"))
-    d = discount_number(F.col("discount_percent"))
+    q, d = F.col("quantity"), F.col("discount_percent")
     return raw_items.select(
         "received_at",
-        F.coalesce(q < 0, F.lit(False)).alias("negative_qty"),
-        F.coalesce(q == 0, F.lit(False)).alias("zero_qty"),
-        F.coalesce(d > 100, F.lit(False)).alias("over_discount"),
+        F.coalesce(is_negative(q), F.lit(False)).alias("negative_qty"),
+        F.coalesce(is_zero(q), F.lit(False)).alias("zero_qty"),
+        F.coalesce(is_above(d, 100), F.lit(False)).alias("over_discount"),
     )
 
 
@@ -233,14 +230,13 @@ def daily_quality_trend(raw_orders: DataFrame, raw_items: DataFrame) -> DataFram
     flagged = raw_items.join(
         order_ids.withColumn("_known", F.lit(True)), "order_id", "left"
     )
-    q = quantity_number(F.col("quantity"))
-    d = discount_number(F.col("discount_percent"))
+    q, d = F.col("quantity"), F.col("discount_percent")
     items = flagged.groupBy(F.to_date("received_at").alias("received_day")).agg(
         F.count("*").alias("items_landed"),
         F.count_if(F.col("_known").isNull()).alias("items_orphan"),
-        F.count_if(F.coalesce(q < 0, F.lit(False))).alias("items_negative_qty"),
-        F.count_if(F.coalesce(q == 0, F.lit(False))).alias("items_zero_qty"),
-        F.count_if(F.coalesce(d > 100, F.lit(False))).alias("items_over_discount"),
+        F.count_if(F.coalesce(is_negative(q), F.lit(False))).alias("items_negative_qty"),
+        F.count_if(F.coalesce(is_zero(q), F.lit(False))).alias("items_zero_qty"),
+        F.count_if(F.coalesce(is_above(d, 100), F.lit(False))).alias("items_over_discount"),
     )
     joined = orders.join(items, "received_day", "full_outer")
     counters = [

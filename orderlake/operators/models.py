@@ -40,14 +40,14 @@ def _holdout(customer_id) -> F.Column:
 def churn_features(orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff: str = "2025-07-01") -> DataFrame:
     """One row per eligible customer (ordered before ``cutoff``, sentinel
     excluded) with features from data dated before ``cutoff`` and the label:
-    1 if no order is dated in the 180 days from ``cutoff``."""
+    1 if no order is dated from ``cutoff`` to 180 days after it."""
     cut = F.to_date(F.lit(cutoff))
     o = orders.where(F.col("order_date").isNotNull() & ~F.col("customer_id").eqNullSafe(F.lit(UNKNOWN_CUSTOMER))).select(
         "order_id", "customer_id", "status", F.to_date("order_date").alias("day")
     )
     before = o.where(F.col("day") < cut)
     after = (
-        o.where((F.col("day") >= cut) & (F.col("day") < F.date_add(cut, 180)))
+        o.where((F.col("day") >= cut) & (F.col("day") <= F.date_add(cut, 180)))
         .select("customer_id").distinct().withColumn("_active", F.lit(1))
     )
     per_order = items.groupBy("order_id").agg(

@@ -1,128 +1,50 @@
-"""Upsert of newly landed rows into a current-version table stored as
-hash-bucketed Parquet.
+"""Upsert of newly landed rows into a published table with one row per id.
 
-Every write goes to a version folder of its own, which holds new copies of the
-buckets it touches. It ends with a manifest that names the folder of every
-bucket of the table. Readers follow the newest complete manifest, so a stop at
-any point leaves the table as it was, and no stored file is ever replaced. Older
-versions stay for the operator's retention policy.
-
-A batch version replaces a stored row only when it landed later; on equal
-landing times the stored row stays. Applying a batch twice gives the same table.
-One writer at a time may merge into a table.
+The stored rows and the batch are one shuffle by id, which keeps the version that
+landed last; on equal landing times the stored row stays. The merged table is
+published as a new version, so a stop at any point leaves readers the table as it
+was, and applying a batch twice gives the same table. One writer at a time may merge.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlake.operators import cleaning, current
 from orderlake.session import new_run_id, work_dir
-from orderlake.sources.paths import folder_names
-from orderlake.sources.publish import committed_versions, new_version_name
+from orderlake.sources.publish import publish, read_published
 from orderlake.sources.raw import load_raw_tables
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-MANIFEST = "manifest"
-MANIFEST_SCHEMA = "bucket int, folder string, buckets int"
-
-ORDER_FIELDS = ["received_at", "status", "customer_id", "order_date", "region_code"]
-ITEM_FIELDS = ["received_at", "quantity", "unit_price", "discount_percent", "order_id", "product_id"]
-
-
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def _manifest(spark: SparkSession, path: str) -> list[Row]:
-    """Folder of each bucket that has rows, and the number of buckets."""
-    version = committed_versions(spark, path, MANIFEST)[-1]
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/{version}/{MANIFEST}").collect()
-
-
-def has_target(spark: SparkSession, path: str) -> bool:
-    """Whether a table was ever completely written there."""
-    return bool(committed_versions(spark, path, MANIFEST))
-
-
-def _commit(df: DataFrame, path: str, buckets: int, unchanged: list[Row]) -> None:
-    """Write the buckets of ``df`` and then the manifest that makes them current."""
-    spark = df.sparkSession
-    version = new_version_name(new_run_id())
-    data = f"{path}/{version}/data"
-    df.write.partitionBy(BUCKET).parquet(data)
-    written = [(int(name.split("=")[1]), f"{version}/data/{name}", buckets) for name in folder_names(spark, data) if name.startswith(BUCKET)]
-    rows = [(None, None, buckets), *written, *[tuple(r) for r in unchanged]]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.json(f"{path}/{version}/{MANIFEST}")
-
-
-def write_target(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store a current-version table as bucketed Parquet (full replace)."""
-    _commit(with_bucket(df, key, buckets).repartition(BUCKET), path, buckets, [])
-
-
-def _read_buckets(spark: SparkSession, path: str, entries: list[Row], schema: StructType) -> DataFrame:
-    folders = [f"{path}/{r.folder}" for r in entries if r.folder]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table as of its newest complete write."""
-    return _read_buckets(spark, path, _manifest(spark, path), schema)
-
-
-def _latest_of(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Latest version per key; ``_src`` ranks stored rows above batch rows
-    so that an equal landing time keeps the stored row."""
-    cols = [c for c in df.columns if c not in (key, BUCKET, "_src")]
-    winner = F.max(F.struct(F.col(fields[0]), F.col("_src"), *[F.col(c) for c in fields[1:]],
-                            *[F.col(c) for c in cols if c not in fields])).alias("_v")
-    return df.groupBy(BUCKET, key).agg(winner).select(
-        BUCKET, key, *[F.col(f"_v.{c}").alias(c) for c in cols]
-    )
 
+def merged(stored: DataFrame, batch: DataFrame, key: str, ties: list[str]) -> DataFrame:
+    """One row per id of both tables: the one that landed last."""
+    both = stored.withColumn("_stored", F.lit(1)).unionByName(batch.withColumn("_stored", F.lit(0)))
+    winner = F.max(F.struct("received_at", "_stored", *ties)).alias("_v")
+    return both.groupBy(key).agg(winner).select(key, "_v.*").select(*stored.columns)
 
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, fields: list[str]) -> None:
-    """Upsert cleaned ``batch`` rows into the bucketed table at ``target``.
 
-    Only the buckets that the batch touches are read and written."""
-    entries = _manifest(spark, target)
-    buckets = entries[0].buckets
-    incoming = with_bucket(batch, key, buckets)
-    touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}  # at most the number of buckets
-    if not touched:
-        return
-    stored = _read_buckets(spark, target, [r for r in entries if r.bucket in touched], batch.schema)
-    both = with_bucket(stored, key, buckets).withColumn("_src", F.lit(1)).unionByName(incoming.withColumn("_src", F.lit(0)))
-    merged = _latest_of(both.repartition(BUCKET), key, fields).select(*batch.columns, BUCKET)
-    _commit(merged, target, buckets, [r for r in entries if r.folder and r.bucket not in touched])
+def merge_into(spark: SparkSession, root: str, table: str, batch: DataFrame, key: str, ties: list[str]) -> None:
+    """Merge cleaned rows into the published table below ``root``."""
+    publish(spark, {table: merged(read_published(spark, root, table), batch, key, ties)}, root, new_run_id())
 
 
-def _merge_job(spark: SparkSession, folder: str, table: str, cutoff: str, output: str | None) -> DataFrame:
-    raw = load_raw_tables(spark, folder)
-    if table == "shop_orders":
-        clean, key, fields, latest = cleaning.clean_orders(raw.shop_orders), "order_id", ORDER_FIELDS, current.current_orders
-    else:
-        clean, key, fields, latest = cleaning.clean_order_items(raw.order_items), "item_id", ITEM_FIELDS, current.current_order_items
+def _merge_job(spark: SparkSession, clean: DataFrame, table: str, key: str, ties: list[str], latest, cutoff: str, output: str | None) -> DataFrame:
     root = output or work_dir(spark, f"merge_{table}", new_run_id())
-    target = os.path.join(root, "target")
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    write_target(latest(clean.where(F.col("received_at") < cut)), target, key)
-    merge_batch(spark, target, clean.where(F.col("received_at") >= cut), key, fields)
-    return read_target(spark, target, clean.schema)
+    before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    publish(spark, {table: latest(clean.where(before))}, root, new_run_id())
+    merge_into(spark, root, table, clean.where(~before), key, ties)
+    return read_published(spark, root, table)
 
 
 def merge_order_batch(spark: SparkSession, folder: str, cutoff: str = "2025-07-01 00:00:00", output: str | None = None) -> DataFrame:
     """Build the current order table from rows landed before ``cutoff``, then
     upsert the orders landed since; the result is the current order table."""
-    return _merge_job(spark, folder, "shop_orders", cutoff, output)
+    clean = cleaning.clean_orders(load_raw_tables(spark, folder).shop_orders)
+    return _merge_job(spark, clean, "shop_orders", "order_id", current.ORDER_TIES, current.current_orders, cutoff, output)
 
 
 def merge_order_item_batch(spark: SparkSession, folder: str, cutoff: str = "2025-07-01 00:00:00", output: str | None = None) -> DataFrame:
     """The same incremental load for item lines, keyed by item_id."""
-    return _merge_job(spark, folder, "order_items", cutoff, output)
+    clean = cleaning.clean_order_items(load_raw_tables(spark, folder).order_items)
+    return _merge_job(spark, clean, "order_items", "item_id", current.ITEM_TIES, current.current_order_items, cutoff, output)

@@ -9,9 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import cleaning, reports, revenue
-from orderlake.operators.current import current_products
+from orderlake.operators.current import current_orders, current_products
 from orderlake.session import new_run_id, work_dir
-from orderlake.plans import merge
 from orderlake.sources.paths import path_exists
 from orderlake.sources.raw import read_raw_parquet
 from orderlake.streaming import ingest, live
@@ -54,7 +53,7 @@ def stream_orders_upsert(spark: SparkSession, folder: str, output: str | None =
     paths = ingest.layout(_root(spark, "stream_orders_upsert", output))
     stream = ingest.read_raw_stream(spark, _source(spark, folder, "shop_orders"), "shop_orders", max_files_per_trigger)
     ingest.run_to_end(ingest.upsert_orders(stream, paths["target"], paths["checkpoint"]))
-    return merge.read_target(spark, paths["target"], CLEAN_ORDERS)
+    return current_orders(ingest.read_landed(spark, paths["target"], CLEAN_ORDERS))
 
 
 def _live(spark, folder, name, refresh, output, max_files_per_trigger) -> DataFrame:

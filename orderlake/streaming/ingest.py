@@ -13,13 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderlake.operators import cleaning, current
-from orderlake.plans import merge
 from orderlake.schema import RAW_SCHEMAS
 from orderlake.sources.paths import path_exists
 
 DAY = "received_day"
+BATCH = "_batch"
 
 
 def read_raw_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,21 +105,29 @@ def quarantine_orphan_lines(spark: SparkSession, items_sink: str, orders: DataFr
     return spark.read.parquet(quarantine)
 
 
-def upsert_orders(stream: DataFrame, target: str, checkpoint: str, buckets: int = merge.DEFAULT_BUCKETS) -> StreamingQuery:
-    """Merge every arriving order version into the current order table by
-    order_id; only a later landing replaces the stored row."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        clean = cleaning.clean_orders(batch)
-        if clean.isEmpty():
-            return
-        if not merge.has_target(spark, target):
-            merge.write_target(current.current_orders(clean), target, "order_id", buckets)
-        else:
-            merge.merge_batch(spark, target, clean, "order_id", merge.ORDER_FIELDS)
+def land_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch into a folder of its own, which a replay overwrites."""
+    rows = rows.withColumn(BATCH, F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+
+
+def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all micro-batches; none before the first."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH, IntegerType())])).parquet(path).drop(BATCH)
+
 
+def upsert_orders(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Keep the latest landed version of every order in Spark's streaming state.
+
+    Each micro-batch touches only the orders that arrive in it, and lands those
+    whose current version changed; ``read_landed`` and ``current_orders`` give the table.
+    """
+    latest = current.current_orders(cleaning.clean_orders(stream))
     return (
-        stream.writeStream.foreachBatch(write)
+        latest.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: land_batch(changed, target, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

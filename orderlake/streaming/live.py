@@ -1,9 +1,9 @@
 """Live aggregates over the order and item streams.
 
-Both raw streams are read as one stream of envelopes. Each micro-batch
-upserts its orders and lines into the current-version tables (bucketed,
-newer landing wins, idempotent). The result table is then refreshed from
-those tables with the batch operator, so after the streams are read it
+Both raw streams are read as one stream of envelopes. Each micro-batch lands
+its cleaned orders and lines in folders that a replay overwrites. The result table
+is then refreshed from the latest versions of all that landed, with the batch
+operator, so after the streams are read it
 equals the batch result over the whole tables, whatever the batch split and
 however late a row lands.
 """
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators import cleaning, current
-from orderlake.plans import merge
 from orderlake.schema import CLEAN_ORDER_ITEMS, CLEAN_ORDERS, RAW_ORDER_ITEMS, RAW_ORDERS
 from orderlake.sources.paths import path_exists
+from orderlake.streaming.ingest import land_batch, read_landed
 
 KIND = "_kind"
 
@@ -51,28 +51,10 @@ class LiveTables:
         self.checkpoint = os.path.join(root, "checkpoint")
 
     def current_orders(self, spark: SparkSession) -> DataFrame:
-        if not merge.has_target(spark, self.orders):
-            return spark.createDataFrame([], CLEAN_ORDERS)
-        return merge.read_target(spark, self.orders, CLEAN_ORDERS)
+        return current.current_orders(read_landed(spark, self.orders, CLEAN_ORDERS))
 
     def current_items(self, spark: SparkSession) -> DataFrame:
-        if not merge.has_target(spark, self.items):
-            return spark.createDataFrame([], CLEAN_ORDER_ITEMS)
-        return merge.read_target(spark, self.items, CLEAN_ORDER_ITEMS)
-
-
-def _upsert(spark, clean: DataFrame, target: str, key: str, fields, latest) -> None:
-    if clean.isEmpty():
-        return
-    if not merge.has_target(spark, target):
-        merge.write_target(latest(clean), target, key)
-    else:
-        merge.merge_batch(spark, target, clean, key, fields)
-
-
-def _land(batch: DataFrame, path: str, batch_id: int) -> None:
-    rows = batch.withColumn("_batch", F.lit(batch_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path)
+        return current.current_order_items(read_landed(spark, self.items, CLEAN_ORDER_ITEMS))
 
 
 def run_live(
@@ -82,16 +64,14 @@ def run_live(
     refresh: Callable[[SparkSession, LiveTables], DataFrame],
 ) -> StreamingQuery:
     """Start the pipeline; ``refresh`` recomputes the result after each batch."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             o = batch.where(F.col(KIND) == "order").select("o.*")
             i = batch.where(F.col(KIND) == "item").select("i.*")
-            _upsert(spark, cleaning.clean_orders(o), tables.orders, "order_id",
-                    merge.ORDER_FIELDS, current.current_orders)
-            _upsert(spark, cleaning.clean_order_items(i), tables.items, "item_id",
-                    merge.ITEM_FIELDS, current.current_order_items)
+            land_batch(current.current_orders(cleaning.clean_orders(o)), tables.orders, batch_id)
+            land_batch(current.current_order_items(cleaning.clean_order_items(i)), tables.items, batch_id)
             refresh(spark, tables).write.mode("overwrite").parquet(tables.result)
         finally:
             batch.unpersist()
@@ -159,9 +139,9 @@ def run_quality_counters(orders_stream: DataFrame, items_stream: DataFrame, root
                 F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias("value"))
                 for m in ADDITIVE_METRICS
             ])
-            _land(oc.crossJoin(ic).select(F.inline(pairs)), parts, batch_id)
-            _land(o.select("order_id").where(F.col("order_id").isNotNull()).distinct(), order_ids, batch_id)
-            _land(i.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")), item_refs, batch_id)
+            land_batch(oc.crossJoin(ic).select(F.inline(pairs)), parts, batch_id)
+            land_batch(o.select("order_id").where(F.col("order_id").isNotNull()).distinct(), order_ids, batch_id)
+            land_batch(i.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")), item_refs, batch_id)
 
             sums = _read_or_empty(spark, parts, "metric string, value bigint, _batch int").groupBy("metric").agg(
                 F.sum("value").cast("bigint").alias("value")

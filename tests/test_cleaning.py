@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, current
+from orderlake.operators import cleaning, current, validation
 from orderlake.schema import RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS
+from orderlake.sources.raw import RawTables
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -133,3 +134,41 @@ def test_current_versions(spark):
     clean = cleaning.clean_orders(spark.createDataFrame(rows, RAW_ORDERS))
     got = {r.order_id: r.status for r in current.current_orders(clean).collect()}
     assert got == {"O1": "SHIPPED", "O2": "B"}
+
+
+def test_very_large_and_small_numbers(spark):
+    """Numbers beyond any decimal type keep their sign and size in every check."""
+    texts = ["1e30", "-1e30", "1e-12", "-1e-12", "0e99", " -0.0 ", "100.000000000000001", "1e400", "NaN", "Infinity", "1d", "0.99999999999999", None]
+    rows = [(f"I{i:02}", "O1", "P1", t, t, t, T0) for i, t in enumerate(texts)]
+    raw = spark.createDataFrame(rows, RAW_ORDER_ITEMS)
+    counts = cleaning.item_anomaly_counts(raw).first()
+    assert (counts.negative_qty, counts.zero_qty, counts.over_discount) == (2, 2, 3)
+    clean = cleaning.clean_order_items(raw).orderBy("item_id").collect()
+    assert [r.discount_percent and int(r.discount_percent) for r in clean] == [100, 0, 0, 0, 0, 0, 100, 100, None, None, None, 1, None]
+    assert [r.quantity for r in clean] == [None, None, 0, 0, 0, 0, 100, None, None, None, None, 0, None]
+    bad = validation.schema_violations(RawTables(*[spark.createDataFrame([], s) for s in (RAW_CUSTOMERS, RAW_PRODUCTS, RAW_ORDERS)], raw))
+    assert {r.value for r in bad.collect()} == {"NaN", "Infinity", "1d"}
+
+
+def test_title_case_keeps_length_and_is_stable(spark):
+    names = ["ßtraße", "İSTANBUL", "ŉabc", "ﬁne lamp"]
+    once = cleaning.clean_products(spark.createDataFrame([(str(i), n, "A", "a", None) for i, n in enumerate(names)], RAW_PRODUCTS))
+    got = [r.product_name for r in once.orderBy("product_id").collect()]
+    again = cleaning.clean_products(once.withColumn("cost_price", F.lit("")))
+    assert got[0] == "ßtraße" and [len(g) for g in got] == [len(n) for n in names]
+    assert [r.product_name for r in again.orderBy("product_id").collect()] == got
+
+
+def test_key_checks_on_known_rows(spark):
+    """Made-up rows with one fault of each kind."""
+    orders = orders_frame(spark, [("O1", "C1", "2024-01-01", "PLACED", "E"), ("O1", "C9", "2026-02-01", "PLACED", "E"), ("O2", None, None, "PLACED", "E")])
+    items = spark.createDataFrame([("I1", "O1", "P1", "1", "1", "0", T0), ("I2", "O7", None, "1", "1", "0", T0)], RAW_ORDER_ITEMS)
+    people = spark.createDataFrame([("C1", "a", "b", None, "VIP")], RAW_CUSTOMERS)
+    goods = spark.createDataFrame([("P1", "a", "b", "c", None)] * 3, RAW_PRODUCTS)
+    raw = RawTables(people, goods, orders, items)
+    assert {tuple(r) for r in validation.primary_key_violations(raw).collect()} == {("shop_orders", "O1", 2), ("products", "P1", 3)}
+    clean = cleaning.clean_orders(orders)
+    broken = validation.foreign_key_violations(clean, cleaning.clean_customers(people), items, orders, goods)
+    assert {tuple(r) for r in broken.collect()} == {
+        ("shop_orders", "O1", "customer_id", "C9"), ("order_items", "I2", "order_id", "O7"), ("order_items", "I2", "product_id", None)}
+    assert [r.customer_id for r in validation.future_orders(clean, "2026-01-31 23:59:59").collect()] == ["C9"]

@@ -89,3 +89,22 @@ def test_item_ingest_quarantines_orphans(spark, data_root, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("item_id", "received_at").collect()
     orphans = cleaning.orphan_order_items(t.raw.order_items, t.raw.shop_orders).select("item_id", "received_at").distinct().collect()
     assert not same(quarantined, orphans)
+
+
+def test_upsert_touches_only_arriving_orders(spark, data_root, scratch):
+    """The second run lands one changed order, not the history, and a late copy of
+    an older version changes nothing."""
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "upsert")
+    _split_copy(spark, os.path.join(data_root, "odd"), source, "shop_orders", 3, 3)
+    path = os.path.join(source, "shop_orders")
+    first = streams.stream_orders_upsert(spark, source, out, max_files_per_trigger=1).collect()
+    rows = spark.read.parquet(path)
+    want = shop_tables(spark, os.path.join(data_root, "odd")).orders
+    assert not compare_rows(first, want.collect())
+    one = rows.orderBy("received_at", "order_id").limit(1)
+    newer = one.withColumns({"status": F.lit("SENT"), "received_at": F.lit("2030-01-01").cast("timestamp_ntz")})
+    one.union(newer).coalesce(1).write.mode("append").parquet(path)
+    again = streams.stream_orders_upsert(spark, source, out, max_files_per_trigger=1)
+    assert again.where("status = 'SENT'").count() == 1 and again.count() == len(first)
+    landed = spark.read.parquet(os.path.join(out, "target"))
+    assert landed.where(landed._batch == landed.agg(F.max("_batch")).first()[0]).count() == 1
