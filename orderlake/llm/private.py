@@ -102,8 +102,8 @@ def find_private(docs: DataFrame, confidence: float = 0.5, support: int = 5) ->
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """The documents with each span replaced by its kind in brackets. Spans that
-    overlap are replaced together, by the kind of the first."""
+    """The documents with each span replaced by its kind in brackets; all other
+    columns stay. Spans that overlap are replaced together, by the kind of the first."""
     found = find_private(docs).where(F.size("spans") > 0).groupBy("text_id").agg(F.first("spans").alias("spans"))
     ordered = F.array_sort(F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
@@ -114,8 +114,10 @@ def redact(docs: DataFrame) -> DataFrame:
 
     end = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
     clean = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, end)
-    marked = docs.withColumn("text_id", F.xxhash64("doc_id", "text")).join(found, "text_id", "left")
-    return marked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    marked = docs.select(others, "text", F.xxhash64("doc_id", "text").alias("text_id")).join(found, "text_id", "left")
+    marked = marked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean))
+    return marked.select([F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def listed(spans: Column) -> Column:
