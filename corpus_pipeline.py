@@ -20,7 +20,9 @@ from orderlake.llm.store import keep, table
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier gives a score of 0.5 or more."""
     model = quality.train(table(spark, folder, "documents"), table(spark, folder, "labels"), ~held_out())
-    return quality.score(docs, model).where("score >= 0.5").select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    good = quality.score(docs.select(others, "text"), model).where("score >= 0.5")
+    return good.select([F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
