@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import (
     approx,
+    bridge,
     cleaning,
     current,
     customers,
@@ -18,10 +19,12 @@ from orderlake.operators import (
     history,
     models,
     products,
+    profile,
     recommend,
     reports,
     revenue,
     validation,
+    value,
 )
 from orderlake.plans.tables import shop_tables
 
@@ -329,3 +332,22 @@ def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, folder: str, cutoff: str = "2025-07-01", n: int = 10) -> DataFrame:
     t = shop_tables(spark, folder)
     return recommend.product_recommendations(t.orders, t.items, t.products, cutoff, n)
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return bridge.revenue_bridge(t.orders, t.items)
+
+
+def product_margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = shop_tables(spark, folder)
+    return bridge.product_margin_by_category(t.orders, t.items, t.products)
+
+
+def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.profile_raw_tables(shop_tables(spark, folder).raw)
+
+
+def customer_value_forecast(spark: SparkSession, folder: str, cutoff: str = "2025-07-01") -> DataFrame:
+    t = shop_tables(spark, folder)
+    return value.customer_value_forecast(t.orders, t.items, cutoff)
