@@ -36,7 +36,8 @@ KEY = r"^(?:[0-9a-f]{40}|[0-9a-f]{64}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}
 
 
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
-CONTEXT = 60  # characters before a match that are looked at
+# The two words before a match and what stands right before it, read backwards.
+CONTEXT = r"^\S*+(?:\s++\S++){0,2}+"
 
 
 def matches(text: Column, pattern: str, hint: str) -> Column:
@@ -49,7 +50,7 @@ def matches(text: Column, pattern: str, hint: str) -> Column:
     def place(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        row = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
+        row = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.reverse(F.regexp_extract(F.reverse(x["gap"]), CONTEXT, 0)).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["rows"], F.array(row)).alias("rows"))
 
     start = F.struct(F.lit(0).alias("at"), none.alias("rows"))
@@ -89,7 +90,7 @@ def find_private(docs: DataFrame, confidence: float = 0.5, support: int = 5) ->
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_id"), formatted(text).alias("base"), matches(text, IDENTIFIER, "[0-9]").alias("words"))
     rows = keep(rows)
-    context = F.lower(F.regexp_replace(F.regexp_extract("word.before", r"((?:\S+\s+){0,2}\S*)$", 1), "[0-9]", "0"))
+    context = F.lower(F.regexp_replace("word.before", "[0-9]", "0"))
     inside = F.exists("base", lambda x: (x["start"] <= F.col("word.start")) & (F.col("word.end") <= x["end"]))
     words = rows.select("text_id", "base", F.explode("words").alias("word")).select(
         "text_id", context.alias("pattern"), "word.value", "word.start", "word.end", inside.alias("known"), (inside | F.col("word.value").rlike(KEY)).alias("seed")

@@ -23,7 +23,8 @@ HASHES = 4
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a url; both empty without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
+    at = F.instr(url, "://")
+    rest = F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     host = F.translate(F.regexp_extract(rest, "^([^/?#]*)", 1), upper, lower)
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
@@ -58,6 +59,11 @@ def bloom_filter(keys: DataFrame, level: int, hashes: int, words: int) -> DataFr
     return merged.agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "value"))), lambda x: x["value"]).alias("words"))
 
 
+def filter_words(n: int, hashes: int) -> int:
+    """Size of a filter of n keys with half of its bits set."""
+    return math.ceil(n * hashes / math.log(2) / 64)
+
+
 class Cascade:
     """Exact membership for the keys it was built from."""
 
@@ -69,9 +75,7 @@ class Cascade:
         while n:
             level = len(self.levels)
             hashes = min(16, HASHES + (math.ceil(math.log2(max(1, m / n))) if not level else 0))
-            words = math.ceil(n * hashes / math.log(2) / 64)
-            if words > MOST_WORDS:
-                raise ValueError(f"a filter of {words} words is too large to send to every task")
+            words = filter_words(n, hashes)
             self.levels.append((keep(bloom_filter(held, level, hashes, words)), hashes, words))
             wrong = keep(others.where(self._passes(F.col("key"), level)))
             held, others, n, m = wrong, held, wrong.count(), n
@@ -93,6 +97,24 @@ class Cascade:
         return answer
 
 
+def with_listed(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """rows with ``listed``: whether the list holds the value of ``column``.
+
+    keys has distinct ``key`` and ``listed`` and every value of the column. Keys are
+    dealt into shards, each with a cascade whose filters have MOST_WORDS at most. The
+    rows pass one shard after another, so a task holds the filters of one shard."""
+    largest = keys.agg(F.greatest(F.count_if("listed"), F.count_if(~F.col("listed")))).first()[0]
+    shards = math.ceil(1.2 * filter_words(largest, 16) / MOST_WORDS) or 1  # 1.2: shards differ in size
+    shard = lambda key: F.pmod(F.xxhash64(key, F.lit("shard")), F.lit(shards))
+    if shards == 1:
+        return rows.withColumn("listed", Cascade(keys).holds(F.col(column)))
+    rows = rows.withColumn("listed", F.lit(False))
+    for s in range(shards):
+        held = Cascade(keys.where(shard("key") == s)).holds(F.col(column))
+        rows = keep(rows.withColumn("listed", F.when(shard(column) == s, held).otherwise(F.col("listed"))))
+    return rows
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str]], listed: DataFrame) -> DataFrame:
     """page_id, host, path, rule and verdict of each page.
 
@@ -104,7 +126,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], listed: DataFrame) ->
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     keys = rows.select(F.col("host").alias("key"), F.lit(False).alias("listed")).union(listed.select("key", F.lit(True)).where("key is not null"))
-    cascade = Cascade(keep(keys.groupBy("key").agg(F.max("listed").alias("listed"))))
+    rows = with_listed(rows, "host", keep(keys.groupBy("key").agg(F.max("listed").alias("listed"))))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    by_list = F.when(cascade.holds(F.col("host")), "block").otherwise("allow")
+    by_list = F.when(F.col("listed"), "block").otherwise("allow")
     return rows.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_list).alias("verdict"))

@@ -1,7 +1,7 @@
 """Derive metadata and plain-text records from WARC responses.
 
 Each response gives two records that refer to it (WARC/1.1): a ``metadata`` record
-with the source's status, headers and digests, and a ``conversion`` record with
+with the source's status, headers in their order and payload digest, and a ``conversion`` record with
 the plain text of its page. Record ids are name-based, so a task that runs again
 gives the same ids. ``write_warc`` stores records as WARC files.
 
@@ -22,17 +22,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>|<head\b.*?</head\s*>", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
+HIDDEN = re.compile(r"<(?:!--|(?:script|style|noscript|template|head)\b)", re.I)
+BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre)\b", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z](?:[^<>\"']|\"[^\"]*\"|'[^']*')*>")
 SPACES = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 FIELDS = "record_id string, type string, refers_to string, target_uri string, date string, content_type string, block_digest string, block string, record string"
 
 
+def visible(page: str) -> str:
+    """The page without comments, scripts and other parts that browsers don't show.
+    A part that is never closed stays. One pass: once a kind of part has no end left,
+    it is not looked for again."""
+    kept, at, endless = [], 0, set()
+    for mark in HIDDEN.finditer(page):
+        kind = mark[0][1:].lower()
+        if mark.start() < at or kind in endless:
+            continue
+        end = re.compile("-->" if kind == "!--" else rf"</{kind}\s*>", re.I).search(page, mark.end())
+        if end is None:
+            endless.add(kind)
+            continue
+        kept.append(page[at : mark.start()])
+        at = end.end()
+    return " ".join([*kept, page[at:]])
+
+
 def plain_text(page: str) -> str:
     """The readable text of an HTML page, a line for each block."""
-    page = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
+    page = TAG.sub(lambda tag: "\n" if BREAK.match(tag[0]) else "", visible(page))
     return LINES.sub("\n", SPACES.sub(" ", html.unescape(page))).strip()
 
 
@@ -58,8 +76,9 @@ def derive(responses: DataFrame) -> DataFrame:
     """The metadata and the conversion record of each response.
 
     responses has record_id, target_uri, date, status (the HTTP status line),
-    headers (a map of HTTP headers) and body. ``record`` is the record as it
-    stands in a WARC file, without the two line ends after it.
+    headers (an array of name and value, in which names may repeat), payload_digest
+    (as the source record states it; if null, that of the body) and body. ``record``
+    is the record as it stands in a WARC file, without the two line ends after it.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,14 +87,15 @@ def derive(responses: DataFrame) -> DataFrame:
                 out = []
                 for source in batch.slice(low, 200).to_pylist():
                     body = source["body"] or ""
-                    headers = sorted((k, v) for k, v in source["headers"] or () if v is not None)
-                    facts = [("http-status", source["status"]), *((f"http-header-{k.lower()}", v) for k, v in headers), ("payload-digest", digest(body.encode("utf-8", "replace")))]
+                    headers = [(f"http-header-{h['name'].lower()}", h["value"]) for h in source["headers"] or () if h and h["name"]]
+                    payload = source["payload_digest"] or digest(body.encode("utf-8", "replace"))
+                    facts = [("http-status", source["status"]), *headers, ("payload-digest", payload)]
                     out.append(record("metadata", source, "application/warc-fields", "".join(f"{k}: {one_line(v)}\r\n" for k, v in facts if v is not None)))
                     out.append(record("conversion", source, "text/plain; charset=utf-8", plain_text(body)))
                 yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([(f.split()[0], pa.string()) for f in FIELDS.split(", ")])
-    columns = ["record_id", "target_uri", "date", "status", "headers", "body"]
+    columns = ["record_id", "target_uri", "date", "status", "headers", "payload_digest", "body"]
     return responses.select(columns).mapInArrow(build, FIELDS)
 
 
