@@ -65,16 +65,13 @@ def run_live(
 ) -> StreamingQuery:
     """Start the pipeline; ``refresh`` recomputes the result after each batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            o = batch.where(F.col(KIND) == "order").select("o.*")
-            i = batch.where(F.col(KIND) == "item").select("i.*")
-            land_batch(current.current_orders(cleaning.clean_orders(o)), tables.orders, batch_id)
-            land_batch(current.current_order_items(cleaning.clean_order_items(i)), tables.items, batch_id)
-            refresh(spark, tables).write.mode("overwrite").parquet(tables.result)
-        finally:
-            batch.unpersist()
+        # The files are read once for the orders and once for the lines: they are
+        # much smaller than the rows, which a cache would hold a whole file at a time.
+        o = batch.where(F.col(KIND) == "order").select("o.*")
+        i = batch.where(F.col(KIND) == "item").select("i.*")
+        land_batch(current.current_orders(cleaning.clean_orders(o)), tables.orders, batch_id)
+        land_batch(current.current_order_items(cleaning.clean_order_items(i)), tables.items, batch_id)
+        refresh(batch.sparkSession, tables).write.mode("overwrite").parquet(tables.result)
 
     return (
         envelope_stream(orders_stream, items_stream)

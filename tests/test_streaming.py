@@ -54,6 +54,25 @@ def test_live_revenue_survives_restart(spark, data_root, scratch):
     assert not compare_rows(final, want)
 
 
+def _cached_while(monkeypatch, spark, module, step):
+    """A list that gets the number of cached tables whenever ``step`` runs."""
+    seen, real = [], getattr(module, step)
+
+    def watched(*args, **kwargs):
+        seen.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, step, watched)
+    return seen
+
+
+def test_daily_revenue_holds_no_batch_in_memory(spark, data_root, scratch, monkeypatch):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    seen = _cached_while(monkeypatch, spark, streams.reports, "daily_revenue")
+    streams.stream_daily_revenue(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert seen == [before]
+
+
 def test_ingest_keeps_each_version_once(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     source = os.path.join(scratch, "source")
