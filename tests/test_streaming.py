@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import revenue
 from orderlake.plans import streams
 from orderlake.plans.tables import shop_tables
+from orderlake.streaming import live
 from orderlake.testing import compare_rows
 
 
@@ -73,6 +74,13 @@ def test_daily_revenue_holds_no_batch_in_memory(spark, data_root, scratch, monke
     assert seen == [before]
 
 
+def test_quality_counters_hold_no_batch_in_memory(spark, data_root, scratch, monkeypatch):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    seen = _cached_while(monkeypatch, spark, live, "land_batch")
+    streams.stream_quality_counters(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert seen == [before] * 3
+
+
 def test_ingest_keeps_each_version_once(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     source = os.path.join(scratch, "source")
