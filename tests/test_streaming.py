@@ -81,6 +81,13 @@ def test_quality_counters_hold_no_batch_in_memory(spark, data_root, scratch, mon
     assert seen == [before] * 3
 
 
+def test_category_revenue_holds_no_batch_in_memory(spark, data_root, scratch, monkeypatch):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    seen = _cached_while(monkeypatch, spark, streams.revenue, "revenue_by_category")
+    streams.stream_revenue_by_category(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert seen == [before]
+
+
 def test_ingest_keeps_each_version_once(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     source = os.path.join(scratch, "source")
