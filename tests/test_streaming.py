@@ -88,6 +88,13 @@ def test_category_revenue_holds_no_batch_in_memory(spark, data_root, scratch, mo
     assert seen == [before]
 
 
+def test_region_revenue_holds_no_batch_in_memory(spark, data_root, scratch, monkeypatch):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    seen = _cached_while(monkeypatch, spark, streams.revenue, "running_revenue_by_region")
+    streams.stream_running_revenue_by_region(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert seen == [before]
+
+
 def test_ingest_keeps_each_version_once(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     source = os.path.join(scratch, "source")
