@@ -11,6 +11,7 @@ from orderlake.operators.ranking import ordered_positions
 from orderlake.session import checkpointed
 
 REACH = 5  # best-sellers weighed for each product recommended
+SENT = 200_000  # best-sellers that are sent to every task at most
 
 
 def purchases(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,15 +31,15 @@ def best_sellers(bought: DataFrame) -> DataFrame:
 
 
 def unseen(baskets: DataFrame, sellers: DataFrame, n: int) -> DataFrame:
-    """Customer number and place of at least ``n`` best-sellers that each customer
-    has not bought, or of all there are.
+    """customer and missing: the places of at least ``n`` best-sellers that each
+    customer has not bought, or of all there are.
 
-    A customer with b products misses at least n of the first n + b, so the rows
+    A customer with b products misses at least n of the first n + b, so the lists
     grow with customers and purchases, not with their product.
     """
-    reach = baskets.groupBy("customer").agg(F.count(F.lit(1)).alias("b")).crossJoin(F.broadcast(sellers.agg(F.max("places").alias("places"))))
-    wide = reach.select("customer", F.explode(F.sequence(F.lit(1), F.least(F.col("b") + n, "places").cast("int"))).alias("place"))
-    return wide.join(baskets.select("customer", "place"), ["customer", "place"], "left_anti")
+    own = baskets.groupBy("customer").agg(F.collect_set("place").alias("own")).crossJoin(F.broadcast(sellers.agg(F.max("places").alias("places"))))
+    first = F.sequence(F.lit(1), F.least(F.size("own") + n, "places").cast("int"))
+    return own.select("customer", F.array_except(first, "own").alias("missing"))
 
 
 def product_recommendations(
@@ -56,13 +57,20 @@ def product_recommendations(
     customers = checkpointed(customers.select("customer_id", F.col("_pos").cast("int").alias("customer")))
     baskets = bought.groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("times"))
     baskets = checkpointed(baskets.join(customers, "customer_id").join(sellers, "product_id").select("customer", "place", F.log1p("times").cast("float").alias("times")))
-    wide = unseen(baskets, sellers, REACH * n)
-    if taste and not baskets.isEmpty():
+    lists = unseen(baskets, sellers, REACH * n)
+    largest = baskets.groupBy("customer").count().agg(F.max("count")).first()[0]
+    if taste and largest:
         model = ALS(rank=hidden, maxIter=5, regParam=0.1, alpha=2.0, implicitPrefs=True, userCol="customer", itemCol="place", ratingCol="times", seed=7).fit(baskets)
-        wide = wide.join(model.userFactors.toDF("customer", "u"), "customer").join(model.itemFactors.toDF("place", "v").join(sellers, "place"), "place")
+        # Lists are unrolled where their customer is, and only the places that they can
+        # reach come to them, so the long table of customers and places is never dealt out.
+        reach = largest + REACH * n
+        known = model.itemFactors.toDF("place", "v").join(sellers.select("place", "orders"), "place").where(F.col("place") <= reach)
+        lists = lists.join(model.userFactors.toDF("customer", "u"), "customer")
+        wide = lists.select("customer", "u", F.explode("missing").alias("place")).join(F.broadcast(known) if reach <= SENT else known, "place")
         liking = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
         score = taste * liking + F.log("orders")
     else:
+        wide = lists.select("customer", F.explode("missing").alias("place"))
         score = -F.col("place")
     wide = wide.withColumn("score", score)
     best = Window.partitionBy("customer").orderBy(F.col("score").desc(), "place")

@@ -5,6 +5,7 @@ import datetime as dt
 from orderlake.operators import recommend
 from orderlake.plans.tables import shop_tables
 from orderlake.schema import CLEAN_ORDER_ITEMS, CLEAN_ORDERS, CLEAN_PRODUCTS
+from orderlake.testing import compare_rows
 
 
 def test_rules_and_hit_share(spark, sf001):
@@ -40,3 +41,15 @@ def test_customers_get_what_customers_like_them_buy(spark):
     rest = recommend.product_recommendations(o, i, products, n=50).groupBy("customer_id").count().collect()
     assert {r["count"] for r in rest} == {11}  # all that anyone bought but this customer
     assert recommend.product_recommendations(o, i, products, "2024-01-01").count() == 0
+
+
+def test_scores_are_made_where_their_customer_is(spark, sf001, monkeypatch):
+    """The plan deals out no row for a customer and a best-seller before the choice,
+    and a longer reach than can be sent to every task gives the same rows."""
+    t = shop_tables(spark, sf001)
+    got = recommend.product_recommendations(t.orders, t.items, t.products)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    scores = plan[plan.index("WindowGroupLimit") : plan.index("Generate explode")]
+    assert "BroadcastHashJoin" in scores and "Exchange hashpartitioning" not in scores
+    monkeypatch.setattr(recommend, "SENT", 0)
+    assert not compare_rows(recommend.product_recommendations(t.orders, t.items, t.products).collect(), got.collect())
