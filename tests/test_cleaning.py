@@ -172,3 +172,14 @@ def test_key_checks_on_known_rows(spark):
     assert {tuple(r) for r in broken.collect()} == {
         ("shop_orders", "O1", "customer_id", "C9"), ("order_items", "I2", "order_id", "O7"), ("order_items", "I2", "product_id", None)}
     assert [r.customer_id for r in validation.future_orders(clean, "2026-01-31 23:59:59").collect()] == ["C9"]
+
+
+def test_ids_are_counted_by_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(validation, "IDS", 20)
+    empty = lambda schema: spark.createDataFrame([], schema)
+    goods = spark.createDataFrame([(f"P{i}", "a", "b", "c", None) for i in range(200)] * 2 + [(None, "a", "b", "c", None)], RAW_PRODUCTS)
+    found = validation.primary_key_violations(RawTables(empty(RAW_CUSTOMERS), goods, empty(RAW_ORDERS), empty(RAW_ORDER_ITEMS)))
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.table_name, r.key, r.row_count) for r in rows} == {("products", None, 1), *[("products", f"P{i}", 2) for i in range(200)]}
+    tasks = [r.task for r in rows]
+    assert len(rows) == 201 and max(tasks.count(t) for t in tasks) < 40
