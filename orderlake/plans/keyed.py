@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.validation import count_ids, dealt
 from orderlake.plans.tables import ShopTables, shop_tables
 from orderlake.schema import PRIMARY_KEYS
 from orderlake.session import checkpointed, new_run_id, work_dir
@@ -37,31 +38,33 @@ def reasons(**flags: str) -> Column:
 
 def keyed_tables(t: ShopTables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """The tables to publish, and the orders and lines rejected, with ``reasons``."""
-    customers = one_customer_each(t.customers)
+    customers, products = checkpointed(one_customer_each(t.customers)), checkpointed(t.products)
     orders = missing(t.orders, "customer_id", customers, "customer_id", "_customer")
     orders = checkpointed(orders.withColumn("reasons", reasons(unknown_customer="_customer")).select(*t.orders.columns, "reasons"))
     valid = lambda rows: rows.where(F.size("reasons") == 0).drop("reasons")
-    lines = missing(t.items, "product_id", t.products, "product_id", "_product")
+    lines = missing(t.items, "product_id", products, "product_id", "_product")
     ids = orders.select("order_id", (F.size("reasons") > 0).alias("_rejected"))
     lines = lines.join(ids, "order_id", "left").withColumn("_order", F.col("_rejected").isNull())
     lines = lines.withColumn("reasons", reasons(unknown_product="_product", unknown_order="_order", rejected_order="_rejected"))
     lines = checkpointed(lines.select(*t.items.columns, "reasons"))
-    tables = {"customers": customers, "products": t.products, "shop_orders": valid(orders), "order_items": valid(lines)}
+    tables = {"customers": customers, "products": products, "shop_orders": valid(orders), "order_items": valid(lines)}
     refused = lambda rows: rows.where(F.size("reasons") > 0)
     return tables, {"shop_orders": refused(orders), "order_items": refused(lines)}
 
 
 def broken_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """table_name and key of every repeated id and every reference to no row."""
+    """table_name and key of every repeated id and every reference to no row, each once."""
     repeated = [
-        tables[name].groupBy(key).count().where("count > 1").select(F.lit(name).alias("table_name"), F.col(key).alias("key"))
+        count_ids(tables[name], key).where("row_count > 1").select(F.lit(name).alias("table_name"), "key")
         for name, key in PRIMARY_KEYS.items()
     ]
     links = [("shop_orders", "customer_id", "customers"), ("order_items", "order_id", "shop_orders"), ("order_items", "product_id", "products")]
-    dangling = [
-        tables[child].join(tables[parent].select(column), column, "left_anti").select(F.lit(child).alias("table_name"), F.col(column).alias("key"))
-        for child, column, parent in links
-    ]
+    dangling = []
+    for child, column, parent in links:
+        named = tables[child].select(F.col(column).alias("key"), F.lit(False).alias("known"))
+        ids = tables[parent].where(F.col(column).isNotNull()).select(F.col(column).alias("key"), F.lit(True).alias("known"))
+        missing_ids = dealt(named.union(ids)).groupBy("key").agg(F.bool_or("known").alias("known")).where("not known")
+        dangling.append(missing_ids.select(F.lit(child).alias("table_name"), "key"))
     out = repeated[0]
     for rows in repeated[1:] + dangling:
         out = out.union(rows)
@@ -91,8 +94,8 @@ def row_counts(t: ShopTables, root: str) -> DataFrame:
     rejected = publish.read_published(spark, root, "quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
     counts = None
     for name in TABLES:
-        key = F.struct(PRIMARY_KEYS[name])  # a null id is an id of its own
-        read = t.raw.table(name).agg(F.count(F.lit(1)).alias("rows_read"), F.count_distinct(key).alias("ids"))
+        ids = count_ids(t.raw.table(name), PRIMARY_KEYS[name])  # a null id is an id of its own
+        read = ids.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows_read"), F.count(F.lit(1)).alias("ids"))
         published = publish.read_published(spark, root, name).agg(F.count(F.lit(1)).alias("rows_published"))
         row = read.crossJoin(published).withColumn("table_name", F.lit(name))
         counts = row if counts is None else counts.union(row)

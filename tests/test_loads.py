@@ -4,7 +4,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.operators import validation
 from orderlake.plans import drops, keyed
 from orderlake.plans.tables import ShopTables
 from orderlake.schema import RAW_SCHEMAS
@@ -90,3 +92,17 @@ def test_rejected_orders_take_their_lines_along(spark, raw, scratch):
     assert keyed.broken_keys(tables).isEmpty()
     broken = {**tables, "products": tables["products"].where("product_id = 'P2'").union(tables["products"])}
     assert {tuple(r) for r in keyed.broken_keys(broken).collect()} == {("products", "P2")}
+
+
+def test_references_are_checked_by_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(validation, "IDS", 20)
+    tables = {
+        "customers": spark.createDataFrame([("C1",)], "customer_id string"),
+        "products": spark.createDataFrame([("P1",)], "product_id string"),
+        "shop_orders": spark.createDataFrame([("O1", "C1")], "order_id string, customer_id string"),
+        "order_items": spark.createDataFrame([(f"I{i}", f"O{1 + i // 2}", "P1" if i else None) for i in range(400)], "item_id string, order_id string, product_id string"),
+    }
+    rows = keyed.broken_keys(tables).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.table_name, r.key or "") for r in rows) == sorted([("order_items", ""), *[("order_items", f"O{i}") for i in range(2, 201)]])
+    tasks = [r.task for r in rows]
+    assert max(tasks.count(t) for t in tasks) < 40
