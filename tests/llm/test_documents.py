@@ -190,30 +190,47 @@ def test_perplexity_rules(rows):
 
 
 def test_perplexity_matches_plain_model(rows, monkeypatch):
-    """Small shards; probabilities of all words add up to one."""
-    monkeypatch.setattr(perplexity, "SHARD", 30)
+    """Small shards, parts and lists; probabilities of all words add up to one, also after
+    each history."""
+    for name, size in (("SHARD", 30), ("PART", 4000), ("GATHER", 100), ("SHORT", 20)):
+        monkeypatch.setattr(perplexity, name, size)
     rng = random.Random(7)
     texts = [sentence(rng, 60) + (" Rare%d" % i) * (i % 4) for i in range(40)] + ["", None, "solo"]
+    texts += [texts[i] + " tree1 river2 tree1 river2" for i in range(20)]
     docs = rows(list(enumerate(texts)) + [(99, texts[0])])
     keys = {r.text: r.text_key for r in perplexity.keyed(docs).collect()}
+    pairs_of = lambda t: list(zip([None, *re.findall(WORD, t or "")], re.findall(WORD, t or "")))
     counts = [Counter(), Counter()]
     for t in [*texts, texts[0]]:
-        counts[keys[t] & 1].update(re.findall(WORD, t or ""))
-    known = set(counts[0]) | set(counts[1])
+        counts[keys[t] & 1].update(pairs_of(t))
+    known = {w for c in counts for _, w in c}
 
-    def probability(c):
+    def probability(pairs):
+        c = Counter(w for _, w in pairs)
         cut = perplexity.discounts([sum(n == k for n in c.values()) for k in range(1, 5)])
         left = sum(cut[min(n, 3)] for n in c.values())
         return {w: (c[w] - cut[min(c[w], 3)] + left / len(known)) / c.total() for w in known}
 
-    models = [probability(c) for c in counts]
-    assert all(abs(sum(m.values()) - 1) < 1e-9 for m in models)
-    got = {r.text_key: r.log_perplexity for r in perplexity.perplexities(docs).collect()}
+    def after_history(pairs, alone):
+        cut = perplexity.discounts([sum(n == k for n in pairs.values()) for k in range(1, 5)])
+        times, saved = Counter(), Counter()
+        for (h, _), n in pairs.items():
+            times[h] += n
+            saved[h] += cut[min(n, 3)]
+        return lambda h, w: (pairs[h, w] - cut[min(pairs[h, w], 3)] + saved[h] * alone[w]) / times[h] if h in times else alone[w]
+
+    alone = [probability(c) for c in counts]
+    models = [after_history(c, p) for c, p in zip(counts, alone)]
+    assert all(abs(sum(p.values()) - 1) < 1e-9 for p in alone)
+    assert all(abs(sum(m(h, w) for w in known) - 1) < 1e-9 for m in models for h in [None, *known])
+    got = {r.text_key: r for r in perplexity.perplexities(docs).collect()}
     for t in texts:
-        words = re.findall(WORD, t or "")
-        if words:
-            want = -sum(math.log(models[1 - (keys[t] & 1)][w]) for w in words) / len(words)
-            assert got[keys[t]] == pytest.approx(want, rel=1e-5)
+        pairs, judge = pairs_of(t), 1 - (keys[t] & 1)
+        if pairs:
+            want = -sum(math.log(models[judge](h, w)) for h, w in pairs) / len(pairs)
+            assert got[keys[t]].log_perplexity == pytest.approx(want, rel=1e-5)
+            want = -sum(math.log(alone[judge][w]) for _, w in pairs) / len(pairs)
+            assert got[keys[t]].log_word_perplexity == pytest.approx(want, rel=1e-5)
     assert keys[""] not in got and keys[None] not in got
 
 
